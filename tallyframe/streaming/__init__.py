@@ -1,0 +1,9 @@
+"""Incremental use of the warehouse jobs.
+
+The warehouse is rebuilt in full on every run and published only after its
+gates pass, so there is no streaming state to keep.  The operators are plain
+DataFrame transformations, and the row-level ones (typed scans, time
+features, enrichment) apply unchanged to a streaming DataFrame read with
+``spark.readStream``; the gates and profiles are batch checks over a
+finished table.
+"""
