@@ -64,10 +64,6 @@ def is_integer_type(logical: str) -> bool:
     return logical in INTEGER_RANGE
 
 
-def _number(c: str) -> str:
-    return f"CASE WHEN {c} RLIKE {sql_string(NUMBER_TEXT)} THEN try_cast({c} AS DOUBLE) END"
-
-
 def _exact_long(c: str) -> str:
     return f"try_cast(regexp_extract({c}, {sql_string(INTEGER_TEXT)}, 1) AS BIGINT)"
 
@@ -107,11 +103,23 @@ def _fail(name: str, logical: str, c: str) -> str:
     return f"raise_error(concat({message}, CAST({c} AS STRING)))"
 
 
-def typed_cell_sql(name: str, source_type: T.DataType, logical: str) -> str:
+def needs_parse(source_type: T.DataType, logical: str) -> bool:
+    """Whether a column's typed form reads a shared double parse of its text."""
+    return isinstance(source_type, T.StringType) and logical in NUMERIC_TYPES and logical != "BIGINT"
+
+
+def parse_sql(name: str) -> str:
+    """The one double parse of a text cell that the typed form then checks."""
+    return f"try_cast({quoted(name)} AS DOUBLE)"
+
+
+def typed_cell_sql(name: str, source_type: T.DataType, logical: str, parsed: str | None = None) -> str:
     """SQL converting extract column ``name`` to its declared type, failing the job on a bad cell.
 
     Text cells are parsed; cells the extract already stores as numbers are
-    range-checked.
+    range-checked.  ``parsed`` names a column already holding
+    ``parse_sql(name)``; computing it in an earlier projection keeps the
+    parse to one per cell.
     """
     c = quoted(name)
     target = STORED_TYPE[logical]
@@ -121,11 +129,15 @@ def typed_cell_sql(name: str, source_type: T.DataType, logical: str) -> str:
             lo, hi = INTEGER_RANGE[logical]
             if logical == "BIGINT":
                 return f"CASE WHEN {c} IS NULL THEN NULL WHEN {_exact_long(c)} IS NOT NULL THEN {_exact_long(c)} ELSE {fail} END"
-            d = _number(c)
-            return (f"CASE WHEN {c} IS NULL THEN NULL "
-                    f"WHEN {d} % 1 = 0 AND {d} BETWEEN {lo} AND {hi} THEN CAST({d} AS {target}) ELSE {fail} END")
+            # The pattern check rules out spellings the cast would also take
+            # (padding, a d/f suffix, NaN).
+            d = quoted(parsed) if parsed else parse_sql(name)
+            return (f"CASE WHEN {d} BETWEEN {lo} AND {hi} AND {d} % 1 = 0 AND {c} RLIKE {sql_string(NUMBER_TEXT)} "
+                    f"THEN CAST({d} AS {target}) WHEN {c} IS NULL THEN NULL ELSE {fail} END")
         if logical == "DOUBLE":
-            return f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} RLIKE {sql_string(NUMBER_TEXT)} THEN CAST({c} AS DOUBLE) ELSE {fail} END"
+            d = quoted(parsed) if parsed else parse_sql(name)
+            return (f"CASE WHEN {d} IS NOT NULL AND {c} RLIKE {sql_string(NUMBER_TEXT)} THEN {d} "
+                    f"WHEN {c} IS NULL THEN NULL ELSE {fail} END")
         if logical == "BOOLEAN":
             t_words = ", ".join(sql_string(w) for w in BOOLEAN_TRUE)
             f_words = ", ".join(sql_string(w) for w in BOOLEAN_FALSE)

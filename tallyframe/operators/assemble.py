@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.cells import STORED_TYPE, quoted, typed_cell_sql
+from tallyframe.functions.cells import STORED_TYPE, needs_parse, parse_sql, quoted, typed_cell_sql
 from tallyframe.functions.time import day_index, hour_slot
 from tallyframe.operators.conform import canonical_names, require_contract
 from tallyframe.sources.extracts import Extracts
@@ -25,26 +25,37 @@ from tallyframe.spec import DEFAULT_SPEC, WarehouseSpec
 MATCH_MARKER = "_identity_matched"
 
 
-def typed_scan(raw: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Bind declared types to an extract by column name, in one projection.
+def typed_scan(raw: DataFrame, types: dict[str, str], columns: list[str] | None = None) -> DataFrame:
+    """Bind declared types to an extract by column name.
 
     Every cell is checked as it is converted; a cell that does not fit its
     type fails the job.  Columns keep the file's order.  A column the layout
-    does not declare is an error, since nothing could type it.
+    does not declare is an error, since nothing could type it.  ``columns``
+    limits the scan to the columns a job reads, which keeps plans small;
+    the full-width scan is what the warehouse build writes.
     """
     unknown = [c for c in raw.columns if c not in types]
     if unknown:
         raise ValueError(f"columns without a declared type: {unknown}")
+    if columns is not None:
+        wanted = set(columns)
+        raw = raw.select(*[F.col(quoted(c)) for c in raw.columns if c in wanted])
     fields = {f.name: f.dataType for f in raw.schema.fields}
-    return raw.selectExpr(*[
-        f"{typed_cell_sql(name, fields[name], types[name])} AS {quoted(name)}" for name in raw.columns
+    parsed = {name: f"_parsed_{i}" for i, name in enumerate(raw.columns) if needs_parse(fields[name], types[name])}
+    # Two projections: the first parses each numeric text cell once, the
+    # second checks and casts it.  Catalyst keeps them apart because merging
+    # would repeat the parse.
+    staged = raw.selectExpr("*", *[f"{parse_sql(name)} AS {alias}" for name, alias in parsed.items()])
+    return staged.selectExpr(*[
+        f"{typed_cell_sql(name, fields[name], types[name], parsed.get(name))} AS {quoted(name)}"
+        for name in raw.columns
     ])
 
 
-def typed_fact(extracts: Extracts, split: str) -> DataFrame:
+def typed_fact(extracts: Extracts, split: str, columns: list[str] | None = None) -> DataFrame:
     """A split's transactions with declared types bound by header name."""
     spec = extracts.spec
-    return typed_scan(extracts.fact(split), extracts.declared_types(spec.fact_source))
+    return typed_scan(extracts.fact(split), extracts.declared_types(spec.fact_source), columns)
 
 
 def conformed_side(raw: DataFrame, spec: WarehouseSpec = DEFAULT_SPEC) -> DataFrame:
@@ -54,10 +65,10 @@ def conformed_side(raw: DataFrame, spec: WarehouseSpec = DEFAULT_SPEC) -> DataFr
     return raw.toDF(*names)
 
 
-def typed_side(extracts: Extracts, split: str) -> DataFrame:
+def typed_side(extracts: Extracts, split: str, columns: list[str] | None = None) -> DataFrame:
     """A split's identity rows under canonical names with declared types."""
     spec = extracts.spec
-    return typed_scan(conformed_side(extracts.side(split), spec), extracts.declared_types(spec.side_source))
+    return typed_scan(conformed_side(extracts.side(split), spec), extracts.declared_types(spec.side_source), columns)
 
 
 def align_label(df: DataFrame, label: str, label_type: str, present: bool) -> Column:
@@ -127,7 +138,7 @@ def warehouse(extracts: Extracts) -> DataFrame:
     return stack([assemble_split(extracts, s) for s in extracts.spec.splits])
 
 
-def union_typed_facts(extracts: Extracts) -> DataFrame:
+def union_typed_facts(extracts: Extracts, columns: list[str] | None = None) -> DataFrame:
     """Typed transactions of every split stacked by name, tagged with the split.
 
     The label is aligned to a typed NULL for unlabelled splits.
@@ -135,7 +146,7 @@ def union_typed_facts(extracts: Extracts) -> DataFrame:
     spec = extracts.spec
     frames = []
     for split in spec.splits:
-        fact = typed_fact(extracts, split)
+        fact = typed_fact(extracts, split, columns)
         present = spec.is_labelled(split) and spec.label in fact.columns
         others = [F.col(f"`{c}`") for c in fact.columns if c != spec.label]
         frames.append(fact.select(*others, align_label(fact, spec.label, spec.label_type, present),
@@ -151,7 +162,7 @@ def union_typed_sides(extracts: Extracts) -> DataFrame:
     return stack([typed_side(extracts, s) for s in extracts.spec.splits], allow_missing=True)
 
 
-def weighted_facts(extracts: Extracts, columns: list[str] | None = None) -> DataFrame:
+def weighted_facts(extracts: Extracts, columns: list[str] | None = None, empty: bool = False) -> DataFrame:
     """Transactions with how many warehouse rows each one becomes.
 
     Identity rows are first counted per key (partial aggregation runs before
@@ -159,15 +170,15 @@ def weighted_facts(extracts: Extracts, columns: list[str] | None = None) -> Data
     the number of matching identity rows, or 1 without a match.  Any count
     over the warehouse equals a sum of ``weight`` over this frame, which
     keeps the reports cheap even when one identity key is extremely hot.
-    ``empty_weight`` counts matched identity rows whose attributes are all
-    NULL.
+    With ``empty``, ``empty_weight`` counts matched identity rows whose
+    attributes are all NULL.
     """
     spec = extracts.spec
     frames = []
-    wanted = columns or [spec.key, spec.time]
+    wanted = list(dict.fromkeys((columns or []) + [spec.key, spec.time]))
     for split in spec.splits:
-        fact = typed_fact(extracts, split)
-        side = typed_side(extracts, split)
+        fact = typed_fact(extracts, split, wanted + [spec.label])
+        side = typed_side(extracts, split, None if empty else [spec.key])
         attrs = [c for c in side.columns if c != spec.key]
         all_null = reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNull() for c in attrs]) if attrs else F.lit(True)
         side_keys = side.groupBy(spec.key).agg(
@@ -175,7 +186,7 @@ def weighted_facts(extracts: Extracts, columns: list[str] | None = None) -> Data
             F.count_if(all_null).alias("_empty_rows"),
         )
         present = spec.is_labelled(split) and spec.label in fact.columns
-        base = fact.select(*[F.col(f"`{c}`") for c in dict.fromkeys(wanted + [spec.key]) if c != spec.label],
+        base = fact.select(*[F.col(f"`{c}`") for c in wanted if c != spec.label],
                            align_label(fact, spec.label, spec.label_type, present))
         joined = base.join(side_keys, on=spec.key, how="left")
         frames.append(joined.select(

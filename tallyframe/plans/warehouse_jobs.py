@@ -209,7 +209,7 @@ def identity_enrich(spark: SparkSession, root: str) -> DataFrame:
     spec = extracts.spec
     frames = []
     for split in spec.splits:
-        fact = assemble.typed_fact(extracts, split).select(spec.key)
+        fact = assemble.typed_fact(extracts, split, [spec.key])
         side = assemble.typed_side(extracts, split)
         joined = assemble.enrich(fact, side, spec.key, spec.flag_col)
         frames.append(joined.select(
@@ -222,7 +222,8 @@ def union_splits(spark: SparkSession, root: str) -> DataFrame:
     """Both typed transaction splits stacked with a split tag and the label aligned."""
     extracts = open_extracts(spark, root)
     spec = extracts.spec
-    return assemble.union_typed_facts(extracts).select(spec.key, spec.time, spec.split_col, spec.label)
+    return assemble.union_typed_facts(extracts, [spec.key, spec.time, spec.label]).select(
+        spec.key, spec.time, spec.split_col, spec.label)
 
 
 UNION_SPLITS_SQL = """
@@ -317,7 +318,8 @@ def hour_slot_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def empty_identity_matches(spark: SparkSession, root: str) -> DataFrame:
-    extracts, w = _weighted(spark, root)
+    extracts = open_extracts(spark, root)
+    w = assemble.weighted_facts(extracts, empty=True)
     return analysis.empty_matches(w, extracts.spec)
 
 

@@ -39,7 +39,7 @@ class Extracts:
                 from tallyframe.sources.csv import read_text_csv
 
                 df = read_text_csv(self.spark, self.path(name))
-            self._cache[name] = df
+            self._cache[name] = spread(df) if name != self.spec.types_table else df
         return self._cache[name]
 
     def fact(self, split: str) -> DataFrame:
@@ -81,6 +81,20 @@ class Extracts:
         return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A Parquet file is split only at row-group boundaries, so a few large
+    single-group files would leave the per-cell typing on a handful of
+    cores.  Large inputs arrive in many splits and pass through untouched;
+    column pruning still reaches the scan below the round-robin exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def open_extracts(spark: SparkSession, root: str, spec: WarehouseSpec = DEFAULT_SPEC,
                   fmt: str = "parquet") -> Extracts:
     return Extracts(spark, root, spec, fmt)
