@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import ladder
 from tallyframe.functions.cells import NUMERIC_TYPES
-from tallyframe.operators.profile import _quoted, inferred_kind, numeric_profile
+from tallyframe.functions.cells import quoted
+from tallyframe.operators.profile import inferred_kind, numeric_profile
 
 
 def layout_profile(df: DataFrame, layout: DataFrame, source: str) -> DataFrame:
@@ -120,22 +121,23 @@ def narrow_table(df: DataFrame, recommendations: DataFrame, source: str) -> Data
         if rec == "ALL_NULL":
             continue
         if rec is None:
-            cols.append(_quoted(name))
+            cols.append(quoted(name))
         else:
-            cols.append(_quoted(name).cast(ladder.RECOMMENDED_STORED[rec]).alias(name))
-    return df.select(*cols)
-
-
-def _changed(value, recommended: str):
-    """Whether a value fails, vanishes or changes when stored as ``recommended``."""
-    if recommended in ("ALL_NULL", "DOUBLE"):
-        return F.lit(False) if recommended == "DOUBLE" else value.isNotNull()
-    stored = value.try_cast(ladder.RECOMMENDED_STORED[recommended])
-    back = stored.try_cast("double")
-    bad = back.isNull() | (back != value)
+            cols.append(f"CAST({quoted(name)} AS {ladder.RECOMMENDED_STORED[rec]}) AS {quoted(name)}")
+    return df.selectExpr(*cols)
+
+
+def changed_sql(v: str, recommended: str) -> str:
+    """SQL: whether double value ``v`` fails, vanishes or changes when stored as ``recommended``."""
+    if recommended == "DOUBLE":
+        return "false"
+    if recommended == "ALL_NULL":
+        return f"{v} IS NOT NULL"
+    back = f"try_cast(try_cast({v} AS {ladder.RECOMMENDED_STORED[recommended]}) AS DOUBLE)"
+    bad = f"{back} IS NULL OR {back} != {v}"
     if recommended == "UTINYINT":
-        bad = bad | (value < 0) | (value > 255)
-    return value.isNotNull() & bad
+        bad += f" OR {v} < 0 OR {v} > 255"
+    return f"({v} IS NOT NULL AND ({bad}))"
 
 
 def roundtrip_check(df: DataFrame, recommendations: DataFrame, source: str) -> DataFrame:
@@ -146,10 +148,11 @@ def roundtrip_check(df: DataFrame, recommendations: DataFrame, source: str) -> D
     plan = _plan(recommendations, source)
     names = [n for n in df.columns if n in plan]
     if names:
-        flags = F.filter(F.array(*[
-            F.when(_changed(_quoted(n).cast("double"), plan[n]), F.lit(i)) for i, n in enumerate(names)
-        ]), lambda x: x.isNotNull())
-        changed = df.select(F.explode(flags).alias("i")).groupBy("i").agg(F.count(F.lit(1)).alias("n"))
+        flags = ", ".join(
+            f"CASE WHEN {changed_sql(f'CAST({quoted(n)} AS DOUBLE)', plan[n])} THEN {i} END"
+            for i, n in enumerate(names))
+        changed = (df.selectExpr(f"explode(filter(array({flags}), x -> x IS NOT NULL)) AS i")
+                   .groupBy("i").agg(F.count(F.lit(1)).alias("n")))
         index = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, column_name string")
         counts = index.join(changed, "i", "left").select("column_name", "n")
     else:

@@ -16,23 +16,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.cells import NUMBER_TEXT
-
-
-def _quoted(name: str) -> Column:
-    return F.col(f"`{name}`")
+from tallyframe.functions.cells import NUMBER_TEXT, quoted
 
 
 def _name_of(index: Column, names: Sequence[str]) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in names]), index + 1)
 
 
-def long_form(df: DataFrame, columns: Sequence[str], value: callable, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per (row, column) pair: ``i`` (column index) and ``v = value(column)``."""
-    pairs = F.array(*[
-        F.struct(F.lit(i).alias("i"), value(_quoted(c)).alias("v")) for i, c in enumerate(columns)
-    ])
-    return df.select(*[_quoted(k) for k in keep], F.inline(pairs))
+def long_form(df: DataFrame, columns: Sequence[str], value: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (row, column) pair: ``i`` (column index) and ``v``.
+
+    ``value`` is a SQL template with ``{c}`` for the quoted column, such as
+    ``"CAST({c} AS DOUBLE)"``.  Built as one SQL expression, so planning stays
+    fast for hundreds of columns.
+    """
+    pairs = ", ".join(f"named_struct('i', {i}, 'v', {value.format(c=quoted(c))})" for i, c in enumerate(columns))
+    return df.selectExpr(*[quoted(k) for k in keep], f"inline(array({pairs}))")
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +47,7 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
         schema = ", ".join([f"`{b}` string" for b in by] + [
             "column_name string", "min_value double", "max_value double", "all_whole boolean", "n_values bigint"])
         return df.sparkSession.createDataFrame([], schema)
-    pairs = long_form(df, columns, lambda c: c.cast("double"), keep=by).where(F.col("v").isNotNull())
+    pairs = long_form(df, columns, "CAST({c} AS DOUBLE)", keep=by).where(F.col("v").isNotNull())
     return (
         pairs.groupBy(*by, "i")
         .agg(
@@ -69,11 +68,8 @@ def null_counts(df: DataFrame) -> DataFrame:
     work is proportional to the NULL cells, not to rows times columns.
     """
     columns = df.columns
-    nulls = F.filter(
-        F.array(*[F.when(_quoted(c).isNull(), F.lit(i)) for i, c in enumerate(columns)]),
-        lambda x: x.isNotNull(),
-    )
-    cells = df.select(F.explode(F.concat(F.array(F.lit(-1)), nulls)).alias("i"))
+    flags = ", ".join(f"CASE WHEN {quoted(c)} IS NULL THEN {i} END" for i, c in enumerate(columns))
+    cells = df.selectExpr(f"explode(concat(array(-1), filter(array({flags}), x -> x IS NOT NULL))) AS i")
     counts = cells.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
     # The marker's count is the row count; the frame has one row per column,
     # so spreading it with a window over the whole frame is cheap.
@@ -90,15 +86,22 @@ def null_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def comparable_text(col: Column, data_type: T.DataType) -> Column:
-    """A text form in which two values are equal exactly when the values are.
+def comparable_text(c: str, data_type: T.DataType) -> str:
+    """SQL for a text form of quoted column ``c`` equal exactly when the values are.
 
     Strings compare exactly; doubles compare by value, so negative and
     positive zero share one form.
     """
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return F.when(col == 0, F.lit(0.0)).otherwise(col).cast("string")
-    return col.cast("string")
+        return f"CAST(CASE WHEN {c} = 0 THEN 0.0D ELSE {c} END AS STRING)"
+    return f"CAST({c} AS STRING)"
+
+
+def _value_pairs(df: DataFrame) -> DataFrame:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    pairs = ", ".join(f"named_struct('i', {i}, 'v', {comparable_text(quoted(c), types[c])})"
+                      for i, c in enumerate(df.columns))
+    return df.selectExpr(f"inline(array({pairs}))").where(F.col("v").isNotNull())
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
@@ -109,12 +112,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     over every partition.
     """
     columns = df.columns
-    types = {f.name: f.dataType for f in df.schema.fields}
-    pairs = F.array(*[
-        F.struct(F.lit(i).alias("i"), comparable_text(_quoted(c), types[c]).alias("v"))
-        for i, c in enumerate(columns)
-    ])
-    distinct_pairs = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
+    distinct_pairs = _value_pairs(df).distinct()
     counts = distinct_pairs.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
     layout = df.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column_name string")
     return layout.join(counts, "i", "left").select(
@@ -122,24 +120,18 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of every column's distinct count in one aggregate.
+    """HyperLogLog++ estimate of every column's distinct count, in one pass.
 
-    No shuffle of values at all: each partition keeps one sketch per column
-    and only the sketches are merged.  With ``rsd=0.01`` the estimate is
-    within a few percent; small cardinalities are counted almost exactly.
+    Values are not de-duplicated or shuffled: each partition keeps one sketch
+    per column (partial aggregation) and only sketches are merged.  With
+    ``rsd=0.01`` estimates fall within a few percent, and small cardinalities
+    are counted almost exactly; a column without values gets 0.
     """
     columns = df.columns
-    types = {f.name: f.dataType for f in df.schema.fields}
-    row = df.agg(*[
-        F.approx_count_distinct(comparable_text(_quoted(c), types[c]) if isinstance(
-            types[c], (T.DoubleType, T.FloatType)) else _quoted(c), rsd).alias(f"c{i}")
-        for i, c in enumerate(columns)
-    ])
-    stacked = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("double").alias("distinct_estimate"))
-        for i, c in enumerate(columns)
-    ])
-    return row.select(F.inline(stacked))
+    sketches = _value_pairs(df).groupBy("i").agg(F.approx_count_distinct("v", rsd).alias("n"))
+    layout = df.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column_name string")
+    return layout.join(sketches, "i", "left").select(
+        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("distinct_estimate"))
 
 
 def text_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -153,7 +145,7 @@ def text_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     column without a non-empty cell gets no row.
     """
     columns = df.columns
-    cells = long_form(df, columns, lambda c: c.cast("string"), keep=by).where(F.col("v").isNotNull())
+    cells = long_form(df, columns, "CAST({c} AS STRING)", keep=by).where(F.col("v").isNotNull())
     number = F.when(F.col("v").rlike(NUMBER_TEXT), F.col("v").try_cast("double"))
     return cells.groupBy(*by, "i").agg(
         F.bool_and(F.lower("v").isin("t", "f", "true", "false")).alias("all_bool"),
