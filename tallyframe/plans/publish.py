@@ -53,7 +53,7 @@ def published_versions(spark: SparkSession, root: str) -> list[str]:
         if status.isDirectory() and path.getName().startswith("v-"):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, MARKER)
             if fs.exists(marker):
-                versions.append(path.toString())
+                versions.append(f"{root.rstrip('/')}/{path.getName()}")
     return sorted(versions)
 
 

@@ -375,16 +375,18 @@ def check_coverage(spark: SparkSession, root: str, bounds: tuple[float, float] |
 
 
 def build_warehouse(spark: SparkSession, root: str, out_root: str, expected: dict[str, int] | None = None,
-                    bounds: tuple[float, float] | None = None, spec: WarehouseSpec = DEFAULT_SPEC) -> str:
+                    bounds: tuple[float, float] | None = None, spec: WarehouseSpec = DEFAULT_SPEC,
+                    reader=None) -> str:
     """Assemble, store, check and publish the warehouse; returns the published version.
 
     Header contracts are checked while the plan is built, before anything is
     written.  The table is written to a new version folder stored by split,
     the gates run over what was stored (reading three columns), and only a
     passing version is marked published.  A failing one raises and leaves
-    the previous publication in place.
+    the previous publication in place.  ``reader(spark, root)`` opens the
+    extracts (Parquet by default).
     """
-    extracts = open_extracts(spark, root, spec)
+    extracts = reader(spark, root) if reader else open_extracts(spark, root, spec)
     w = assemble.warehouse(extracts)
     columns = w.columns
     version = publish.new_version_path(out_root)

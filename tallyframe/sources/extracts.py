@@ -62,7 +62,7 @@ class Extracts:
             rows = (
                 self.column_types()
                 .where(F.col("source") == source)
-                .select("position", "column_name", "logical_type")
+                .select(F.col("position").cast("int").alias("position"), "column_name", "logical_type")
                 .distinct()
                 .orderBy("position")
                 .collect()
@@ -75,7 +75,8 @@ class Extracts:
 
     def declared_frame(self, source: str | None = None) -> DataFrame:
         """The declared layout as a DataFrame: source, position, column_name, logical_type."""
-        df = self.column_types().select("source", "position", "column_name", "logical_type").distinct()
+        df = self.column_types().select(
+            "source", F.col("position").cast("int").alias("position"), "column_name", "logical_type").distinct()
         if source is not None:
             df = df.where(F.col("source") == source)
         return df
