@@ -24,6 +24,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.constraintPropagation.enabled", "false")
     )
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
@@ -32,6 +34,16 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
+def wide_plan_settings(spark: SparkSession) -> None:
+    """Settings for plans over 400-column extracts.
+
+    Constraint propagation only infers extra filters; on projections with
+    hundreds of checked casts it costs seconds of optimizer time per plan
+    and finds nothing, because the jobs filter on few columns.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for tables this library writes.
 

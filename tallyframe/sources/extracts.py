@@ -90,12 +90,28 @@ def spread(df: DataFrame) -> DataFrame:
     cores.  Large inputs arrive in many splits and pass through untouched;
     column pruning still reaches the scan below the round-robin exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if not files:
+        return df
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b").rstrip("B"))
+    splits = max(len(files), total // max(split, 1))
+    if splits * 2 <= cores:
         return df.repartition(cores)
     return df
 
 
 def open_extracts(spark: SparkSession, root: str, spec: WarehouseSpec = DEFAULT_SPEC,
                   fmt: str = "parquet") -> Extracts:
+    """The extracts under ``root``, with the session tuned for their width."""
+    from tallyframe.session import wide_plan_settings
+
+    wide_plan_settings(spark)
     return Extracts(spark, root, spec, fmt)
