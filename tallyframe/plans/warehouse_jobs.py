@@ -417,3 +417,20 @@ def warehouse_layout(spark: SparkSession, root: str) -> DataFrame:
     table, _ = _published(spark, root)
     rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(table.schema.fields, start=1)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
+
+
+def fraud_model_day_holdout(spark: SparkSession, root: str, cutoff: int = HOLDOUT_CUTOFF_DAY) -> DataFrame:
+    """Fit a fraud classifier on the fitting fold; score the validation fold and the unlabelled split.
+
+    Returns one row per scored transaction with its fold, label (NULL when
+    unknown) and fraud score; the validation AUC is logged.
+    """
+    import logging
+
+    from tallyframe.operators import model
+
+    extracts = open_extracts(spark, root)
+    w = assemble.weighted_facts(extracts, model.NUMERIC_FEATURES + [model.CATEGORY_FEATURE])
+    scores, auc = model.fit_and_score(model.feature_frame(w, cutoff, extracts.spec), extracts.spec)
+    logging.getLogger(__name__).info("day-holdout validation AUC: %s", auc)
+    return scores
