@@ -64,6 +64,80 @@ FROM u
 """
 
 
+# Every text cell of the four raw tables with its row key, raw and canonical
+# column name and declared type (the key and time offset are stored typed).
+RAW_TEXT_CELLS_SQL = """
+WITH cells AS (
+    SELECT 'train_transaction' AS table_name, 'transaction' AS source, TransactionID, column_name, v
+    FROM (SELECT * EXCLUDE (TransactionDT) FROM train_transaction)
+    UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (TransactionID))))
+    UNION ALL
+    SELECT 'test_transaction', 'transaction', TransactionID, column_name, v
+    FROM (SELECT * EXCLUDE (TransactionDT) FROM test_transaction)
+    UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (TransactionID))))
+    UNION ALL
+    SELECT 'train_identity', 'identity', TransactionID, column_name, v FROM train_identity
+    UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (TransactionID))))
+    UNION ALL
+    SELECT 'test_identity', 'identity', TransactionID, column_name, v FROM test_identity
+    UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (TransactionID))))
+), typed AS (
+    SELECT c.*, regexp_replace(c.column_name, '^id-([0-9]{2})$', 'id_\\1') AS canonical, t.logical_type
+    FROM cells c JOIN (SELECT DISTINCT source, column_name, logical_type FROM column_types) t
+      ON t.source = c.source AND t.column_name = regexp_replace(c.column_name, '^id-([0-9]{2})$', 'id_\\1')
+)
+"""
+
+CELL_SPELLING_PROFILE_SQL = RAW_TEXT_CELLS_SQL + """
+SELECT table_name, column_name,
+       CASE WHEN v IS NULL THEN 'empty'
+            WHEN regexp_full_match(v, '[+-]?[0-9]+') THEN 'integer'
+            WHEN regexp_full_match(v, '[+-]?[0-9]+[.]0') THEN 'integer_dot_zero'
+            WHEN regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN 'decimal'
+            WHEN v IN ('T', 'F') THEN 'boolean_letter'
+            WHEN lower(v) IN ('true', 'false') THEN 'boolean_word'
+            ELSE 'other' END AS spelling,
+       COUNT(*) AS cells
+FROM typed WHERE logical_type <> 'VARCHAR'
+GROUP BY ALL
+"""
+
+TYPED_SCAN_VIOLATIONS_SQL = RAW_TEXT_CELLS_SQL + """
+, checked AS (
+    SELECT table_name, TransactionID, canonical AS column_name, v AS cell, logical_type,
+           regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AS is_number,
+           TRY_CAST(v AS DOUBLE) AS d
+    FROM typed WHERE v IS NOT NULL AND logical_type <> 'VARCHAR'
+), reasons AS (
+    SELECT *, CASE
+        WHEN logical_type = 'BOOLEAN' THEN CASE WHEN lower(cell) NOT IN ('t', 'f', 'true', 'false') THEN 'not_boolean' END
+        WHEN NOT is_number THEN 'not_a_number'
+        WHEN logical_type = 'DOUBLE' THEN NULL
+        WHEN isnan(d) OR isinf(d) THEN 'out_of_range'
+        WHEN d <> floor(d) THEN 'fractional'
+        WHEN logical_type = 'UTINYINT' AND (d < 0 OR d > 255) THEN 'out_of_range'
+        WHEN logical_type = 'SMALLINT' AND (d < -32768 OR d > 32767) THEN 'out_of_range'
+        WHEN logical_type = 'INTEGER' AND (d < -2147483648 OR d > 2147483647) THEN 'out_of_range'
+        WHEN logical_type = 'BIGINT' AND (d < -9223372036854775808 OR d >= 9223372036854775808) THEN 'out_of_range'
+        END AS reason
+    FROM checked
+)
+SELECT table_name, TransactionID, column_name, cell, reason FROM reasons WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'train_transaction', TransactionID, 'TransactionDT', CAST(TransactionDT AS VARCHAR), 'out_of_range'
+FROM train_transaction WHERE TransactionDT NOT BETWEEN -2147483648 AND 2147483647
+UNION ALL
+SELECT 'test_transaction', TransactionID, 'TransactionDT', CAST(TransactionDT AS VARCHAR), 'out_of_range'
+FROM test_transaction WHERE TransactionDT NOT BETWEEN -2147483648 AND 2147483647
+"""
+
+IDENTITY_HEADER_NORMALIZATION_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name AS raw_name,
+       regexp_replace(column_name, '^id-([0-9]{2})$', 'id_\\1') AS canonical_name
+FROM information_schema.columns WHERE table_name IN ('train_identity', 'test_identity')
+"""
+
+
 def _tables(extracts: Extracts) -> list[tuple[str, str, str]]:
     """``(table, split, source)`` for every raw extract, facts first."""
     spec = extracts.spec
