@@ -16,8 +16,6 @@ which is exact below 2^53 and covers every rung up to INTEGER; text cells of
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared logical types and the Spark type that stores each.  Spark has no
@@ -60,10 +58,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_integer_type(logical: str) -> bool:
-    return logical in INTEGER_RANGE
-
-
 def _exact_long(c: str) -> str:
     return f"try_cast(regexp_extract({c}, {sql_string(INTEGER_TEXT)}, 1) AS BIGINT)"
 
@@ -164,18 +158,6 @@ def typed_cell_sql(name: str, source_type: T.DataType, logical: str, parsed: str
     raise TypeError(f"column {name}: cannot read {source_type.simpleString()} as {logical}")
 
 
-def typed_cell(name: str, source_type: T.DataType, logical: str) -> Column:
-    return F.expr(typed_cell_sql(name, source_type, logical)).alias(name)
-
-
-def violation_reason(cell: Column | str, logical: str) -> Column:
-    """Column form of ``violation_reason_sql`` for a named text column."""
-    name = cell if isinstance(cell, str) else None
-    if name is None:
-        raise TypeError("pass the column name")
-    return F.expr(violation_reason_sql(quoted(name), logical))
-
-
 def spelling_class_sql(c: str) -> str:
     """How a text cell is spelled: the first matching class wins.
 

@@ -33,6 +33,3 @@ def day_index(source: str | Column = "TransactionDT") -> Column:
     """Whole days since the origin, as smallint; a day beyond 32767 fails the job."""
     return _div(source, SECONDS_PER_DAY).cast("smallint").alias("day_index")
 
-
-def time_feature_columns(source: str | Column = "TransactionDT") -> list[Column]:
-    return [hour_slot(source), day_index(source)]

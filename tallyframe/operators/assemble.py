@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.cells import STORED_TYPE, needs_parse, parse_sql, quoted, typed_cell_sql
 from tallyframe.functions.time import day_index, hour_slot
-from tallyframe.operators.conform import canonical_names, require_contract
+from tallyframe.operators.conform import canonical_names, normalize_columns, require_contract
 from tallyframe.sources.extracts import Extracts
 from tallyframe.spec import DEFAULT_SPEC, WarehouseSpec
 
@@ -60,9 +60,8 @@ def typed_fact(extracts: Extracts, split: str, columns: list[str] | None = None)
 
 def conformed_side(raw: DataFrame, spec: WarehouseSpec = DEFAULT_SPEC) -> DataFrame:
     """Repair drifted identity headers and check the contract before any row is read."""
-    names = canonical_names(raw.columns, spec)
-    require_contract(names, spec)
-    return raw.toDF(*names)
+    require_contract(canonical_names(raw.columns, spec), spec)
+    return normalize_columns(raw, spec)
 
 
 def typed_side(extracts: Extracts, split: str, columns: list[str] | None = None) -> DataFrame:

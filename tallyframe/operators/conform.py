@@ -31,7 +31,7 @@ def canonical_names(names: Iterable[str], spec: WarehouseSpec = DEFAULT_SPEC) ->
 
 
 def normalize_columns(df: DataFrame, spec: WarehouseSpec = DEFAULT_SPEC) -> DataFrame:
-    """Rename drifted columns of a DataFrame in place of order (a projection only)."""
+    """Rename drifted columns of a DataFrame, keeping their order (a projection only)."""
     return df.toDF(*canonical_names(df.columns, spec))
 
 

@@ -175,13 +175,3 @@ def inferred_kind() -> Column:
         .otherwise(F.lit("string"))
     )
 
-
-def stored_kind(data_type: T.DataType) -> str:
-    """Inferred type of a column the source already stores typed."""
-    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return "bigint"
-    if isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return "double"
-    if isinstance(data_type, T.BooleanType):
-        return "boolean"
-    return "string"

@@ -198,11 +198,6 @@ def assemble_test_split(spark: SparkSession, root: str) -> DataFrame:
     return assemble.assemble_split(open_extracts(spark, root), "test")
 
 
-def warehouse_table(spark: SparkSession, root: str) -> DataFrame:
-    """The whole warehouse ``W`` (not published)."""
-    return assemble.warehouse(open_extracts(spark, root))
-
-
 def identity_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Each split's transactions left-joined to its own identity rows, with the match flag."""
     extracts = open_extracts(spark, root)

@@ -69,18 +69,3 @@ def fresh_subdir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system Spark would write it to."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that must touch a local file."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "shared_dir", "fresh_subdir", "path_exists", "local_path"]

@@ -86,7 +86,3 @@ def apply_inferred(text: DataFrame, kinds: dict[str, str]) -> DataFrame:
         cols.append(c.alias(name))
     return text.select(*cols)
 
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headered CSV folder; NULL is written as an empty cell."""
-    df.write.option("header", True).option("emptyValue", "").mode("errorifexists").csv(path)
