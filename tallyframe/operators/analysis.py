@@ -133,16 +133,14 @@ def fold_of(cutoff: int) -> F.Column:
     return F.when(F.col("day_index") <= F.lit(cutoff), F.lit("fit")).otherwise(F.lit("validation"))
 
 
-def day_holdout(weighted: DataFrame, cutoff: int, spec: WarehouseSpec = DEFAULT_SPEC) -> DataFrame:
+def day_holdout(labelled_rows: DataFrame, cutoff: int, spec: WarehouseSpec = DEFAULT_SPEC) -> DataFrame:
     """Labelled warehouse rows, repeats kept, cut into fit and validation folds by day.
 
-    Every fit row is earlier than every validation row; nothing is sampled.
+    ``labelled_rows`` holds one row per warehouse row (see
+    ``assemble.labelled_rows``).  Every fit row is earlier than every
+    validation row; nothing is sampled.
     """
-    labelled = weighted.where(_labelled(spec))
-    return labelled.select(
-        F.col(spec.key), "day_index", F.col(spec.label), fold_of(cutoff).alias("fold"),
-        F.explode(F.array_repeat(F.lit(0), F.col("weight").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    return labelled_rows.select(F.col(spec.key), "day_index", F.col(spec.label), fold_of(cutoff).alias("fold"))
 
 
 def holdout_summary(weighted: DataFrame, cutoff: int, spec: WarehouseSpec = DEFAULT_SPEC) -> DataFrame:

@@ -198,3 +198,24 @@ def weighted_facts(extracts: Extracts, columns: list[str] | None = None, empty:
             day_index(F.col(spec.time)),
         ))
     return stack(frames)
+
+
+def labelled_rows(extracts: Extracts, columns: list[str] | None = None) -> DataFrame:
+    """One row per labelled warehouse row: key, requested columns, label and time features.
+
+    The multiplication by repeated identity keys comes from a key-only join,
+    which streams the matching rows instead of building them per transaction.
+    """
+    spec = extracts.spec
+    frames = []
+    wanted = list(dict.fromkeys((columns or []) + [spec.key, spec.time]))
+    for split in spec.labelled_splits:
+        fact = typed_fact(extracts, split, wanted + [spec.label]).where(F.col(spec.label).isNotNull())
+        side = typed_side(extracts, split, [spec.key])
+        joined = fact.join(side, on=spec.key, how="left")
+        frames.append(joined.select(
+            *[F.col(f"`{c}`") for c in wanted if c != spec.label],
+            F.col(spec.label).cast(spec.label_type).alias(spec.label),
+            hour_slot(F.col(spec.time)), day_index(F.col(spec.time)),
+        ))
+    return stack(frames)

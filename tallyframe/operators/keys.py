@@ -39,11 +39,12 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
 def orphan_keys(side: DataFrame, fact: DataFrame, key: str) -> DataFrame:
     """Distinct side keys with no fact row, with how many side rows carry each.
 
-    Both sides are reduced to keys before the shuffle; the side is counted per
-    key with map-side partial aggregation.
+    Both sides are reduced to distinct keys with map-side partial aggregation
+    before the shuffle, so a key repeated on a third of all rows costs one
+    row per partition, not a third of the data in one task.
     """
     side_keys = side.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    fact_keys = fact.select(key)
+    fact_keys = fact.select(key).distinct()
     return side_keys.join(fact_keys, key, "left_anti")
 
 

@@ -319,8 +319,9 @@ def empty_identity_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def day_holdout_split(spark: SparkSession, root: str, cutoff: int = HOLDOUT_CUTOFF_DAY) -> DataFrame:
-    extracts, w = _weighted(spark, root)
-    return analysis.day_holdout(w, cutoff, extracts.spec)
+    """Labelled warehouse rows, repeats kept, with their fold of the day-based holdout."""
+    extracts = open_extracts(spark, root)
+    return analysis.day_holdout(assemble.labelled_rows(extracts), cutoff, extracts.spec)
 
 
 def holdout_fold_summary(spark: SparkSession, root: str, cutoff: int = HOLDOUT_CUTOFF_DAY) -> DataFrame:

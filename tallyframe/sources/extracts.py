@@ -93,7 +93,7 @@ def spread(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = df.inputFiles()
-    if not files:
+    if not files or len(files) * 2 > cores:
         return df
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
