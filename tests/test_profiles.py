@@ -109,3 +109,19 @@ def test_row_count_ratio_without_denominator(spark):
     r = keys.row_count_ratio([one], [empty]).first()
     assert (r[0], r[1], r[2]) == (1, 0, None)
     assert math.isclose(keys.row_count_ratio([one], [one, one]).first()[2], 0.5)
+
+
+def test_approx_counts_track_exact_counts_on_the_warehouse(spark, data_dir):
+    import os
+
+    from tallyframe.plans import profile_jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    exact = {r[0]: r[1] for r in profile_jobs.distinct_counts(spark, root).collect()}
+    approx = {r[0]: r[1] for r in profile_jobs.approx_distinct_counts(spark, root).collect()}
+    assert set(exact) == set(approx) and len(exact) == 438
+    for name, n in exact.items():
+        if n == 0:
+            assert approx[name] == 0
+        else:
+            assert abs(approx[name] - n) / n <= 0.05, name
