@@ -119,13 +119,15 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("distinct_count"))
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog++ estimate of every column's distinct count, in one pass.
 
     Values are not de-duplicated or shuffled: each partition keeps one sketch
-    per column (partial aggregation) and only sketches are merged.  With
-    ``rsd=0.01`` estimates fall within a few percent, and small cardinalities
-    are counted almost exactly; a column without values gets 0.
+    per column (partial aggregation) and only sketches are merged.  The
+    default ``rsd=0.004`` uses 2^17 registers per sketch (about 100 KB), so
+    a register collision among a column's first few dozen values, which would
+    cost a small count more than a few percent, is rare; a column without
+    values gets 0.
     """
     columns = df.columns
     sketches = _value_pairs(df).groupBy("i").agg(F.approx_count_distinct("v", rsd).alias("n"))
