@@ -75,6 +75,11 @@ def align_label(df: DataFrame, label: str, label_type: str, present: bool) -> Co
     return (F.col(label) if present else F.lit(None)).cast(label_type).alias(label)
 
 
+def tag_split(split: str, column: str) -> Column:
+    """The split name as a constant column, never NULL."""
+    return F.lit(split).alias(column)
+
+
 def enrich(fact: DataFrame, side: DataFrame, key: str, flag: str) -> DataFrame:
     """Left outer equi-join on ``key`` adding a match flag.
 
@@ -119,7 +124,7 @@ def assemble_split(extracts: Extracts, split: str) -> DataFrame:
     return joined.select(
         *[F.col(f"`{n}`") for n, _ in fact_layout(extracts)],
         align_label(joined, spec.label, spec.label_type, present),
-        F.lit(split).alias(spec.split_col),
+        tag_split(split, spec.split_col),
         F.col(spec.flag_col),
         *side_cols,
         hour_slot(F.col(spec.time)),
@@ -149,7 +154,7 @@ def union_typed_facts(extracts: Extracts, columns: list[str] | None = None) -> D
         present = spec.is_labelled(split) and spec.label in fact.columns
         others = [F.col(f"`{c}`") for c in fact.columns if c != spec.label]
         frames.append(fact.select(*others, align_label(fact, spec.label, spec.label_type, present),
-                                  F.lit(split).alias(spec.split_col)))
+                                  tag_split(split, spec.split_col)))
     return stack(frames)
 
 
@@ -190,7 +195,7 @@ def weighted_facts(extracts: Extracts, columns: list[str] | None = None, empty:
         joined = base.join(side_keys, on=spec.key, how="left")
         frames.append(joined.select(
             *[F.col(f"`{c}`") for c in base.columns],
-            F.lit(split).alias(spec.split_col),
+            tag_split(split, spec.split_col),
             F.col("_side_rows").isNotNull().alias(spec.flag_col),
             F.coalesce(F.col("_side_rows"), F.lit(1)).alias("weight"),
             F.coalesce(F.col("_empty_rows"), F.lit(0)).alias("empty_weight"),
