@@ -55,20 +55,22 @@ class Extracts:
         """Declared layout of one source as ``(position, name, logical_type)``.
 
         The layout is schema metadata, a few hundred rows however large the
-        data grows, so it is brought to the driver once to build projections.
+        data grows, so it is brought to the driver in one small job and kept
+        for as long as the layout file is unchanged.
         """
-        key = ("declared", source)
-        if key not in self._cache:
+        table = self.column_types()
+        stamp = (self.path(self.spec.types_table), _file_stamp(self.spark, table))
+        if stamp not in _LAYOUTS:
             rows = (
-                self.column_types()
-                .where(F.col("source") == source)
-                .select(F.col("position").cast("int").alias("position"), "column_name", "logical_type")
+                table.select("source", F.col("position").cast("int").alias("position"), "column_name", "logical_type")
                 .distinct()
-                .orderBy("position")
                 .collect()
             )
-            self._cache[key] = [(int(r[0]), r[1], r[2]) for r in rows]
-        return self._cache[key]
+            layouts: dict[str, list[tuple[int, str, str]]] = {}
+            for r in sorted(rows, key=lambda r: (r[0], r[1])):
+                layouts.setdefault(r[0], []).append((int(r[1]), r[2], r[3]))
+            _LAYOUTS[stamp] = layouts
+        return list(_LAYOUTS[stamp].get(source, []))
 
     def declared_types(self, source: str) -> dict[str, str]:
         return {name: logical for _, name, logical in self.declared(source)}
@@ -82,6 +84,22 @@ class Extracts:
         return df
 
 
+# Declared layouts already read, keyed by layout path and file stamp.
+_LAYOUTS: dict[tuple, dict[str, list[tuple[int, str, str]]]] = {}
+
+
+def _file_stamp(spark: SparkSession, df: DataFrame) -> tuple:
+    """Length and modification time of every file behind a table."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamp = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamp.append((f, int(status.getLen()), int(status.getModificationTime())))
+    return tuple(stamp)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer splits than the cluster has cores.
 
