@@ -146,7 +146,7 @@ def _tables(extracts: Extracts) -> list[tuple[str, str, str]]:
 
 
 def raw_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of each raw extract, repeats included: the reference for loss-free loading."""
+    """Rows of each raw extract, repeats included: the yardstick for loss-free loading."""
     extracts = open_extracts(spark, root)
     return keys.row_counts({name: extracts.table(name).select(extracts.spec.key) for name, _, _ in _tables(extracts)})
 
