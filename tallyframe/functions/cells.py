@@ -62,17 +62,18 @@ def _exact_long(c: str) -> str:
     return f"try_cast(regexp_extract({c}, {sql_string(INTEGER_TEXT)}, 1) AS BIGINT)"
 
 
-def violation_reason_sql(c: str, logical: str) -> str:
+def violation_reason_sql(c: str, logical: str, parsed: str | None = None) -> str:
     """SQL for why text cell ``c`` does not fit ``logical``; NULL when it fits or is empty.
 
     Reasons: ``not_a_number`` (not a numeric literal in a numeric column),
     ``fractional`` (non-zero fraction in an integer column),
     ``out_of_range`` (outside the type's range) and ``not_boolean``.  Text
-    columns never fail.
+    columns never fail.  ``parsed`` names a column already holding the
+    cell's double parse.
     """
     if logical in INTEGER_RANGE:
         lo, hi = INTEGER_RANGE[logical]
-        d = f"try_cast({c} AS DOUBLE)"
+        d = parsed or f"try_cast({c} AS DOUBLE)"
         if logical == "BIGINT":
             in_range = f"({_exact_long(c)} IS NOT NULL OR ({d} >= -9.223372036854775808E18 AND {d} < 9.223372036854775808E18))"
         else:

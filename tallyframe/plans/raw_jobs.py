@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.cells import quoted, spelling_class_sql, violation_reason_sql
+from tallyframe.functions.cells import INTEGER_RANGE, quoted, spelling_class_sql, violation_reason_sql
 from tallyframe.operators import assemble, conform, keys
 from tallyframe.operators.profile import _name_of
 from tallyframe.sources.extracts import Extracts, open_extracts
@@ -274,22 +274,26 @@ def _violations(raw: DataFrame, table: str, types: dict[str, str], key: str) ->
     """Every cell of ``raw`` that does not fit its declared type, one row each."""
     fields = {f.name: f.dataType for f in raw.schema.fields}
     checks = []
-    for name in raw.columns:
+    parses = []
+    for i, name in enumerate(raw.columns):
         logical = types.get(name)
         if logical is None or logical == "VARCHAR":
             continue
         c = quoted(name)
-        if isinstance(fields[name], T.StringType):
-            reason = violation_reason_sql(c, logical)
-            cell = c
-        else:
-            reason = violation_reason_sql(f"CAST({c} AS STRING)", logical)
-            cell = f"CAST({c} AS STRING)"
+        cell = c if isinstance(fields[name], T.StringType) else f"CAST({c} AS STRING)"
+        parsed = None
+        if logical in INTEGER_RANGE:
+            parsed = f"_parsed_{i}"
+            parses.append(f"try_cast({cell} AS DOUBLE) AS {parsed}")
+        reason = violation_reason_sql(cell, logical, parsed)
         checks.append(f"named_struct('column_name', {sql_literal(name)}, 'cell', {cell}, 'reason', {reason})")
     if not checks:
         return raw.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
+    # Each integer cell is parsed once, in a first projection, and its
+    # reason read from that parse.
+    staged = raw.selectExpr("*", *parses)
     failing = f"filter(array({', '.join(checks)}), x -> x.reason IS NOT NULL)"
-    return raw.selectExpr(f"CAST({quoted(key)} AS BIGINT) AS TransactionID", f"inline({failing})").select(
+    return staged.selectExpr(f"CAST({quoted(key)} AS BIGINT) AS TransactionID", f"inline({failing})").select(
         F.lit(table).alias("table_name"), "TransactionID", "column_name", "cell", "reason")
 
 
