@@ -34,15 +34,20 @@ def features_of(text: bytes) -> np.ndarray:
 
 
 def choose_voters(rows: list[np.ndarray], toxic: np.ndarray, most: int, least_rows: int = 3) -> np.ndarray:
-    """The features that speak most clearly for toxic rows, by smoothed log odds over their standard error."""
+    """The features that speak most clearly for toxic rows, by a lower bound of their smoothed log odds.
+
+    The bound lies four standard errors down for a feature to be chosen at
+    all, as tens of thousands are tried, and two for its rank.
+    """
     seen = [np.bincount(np.concatenate([np.empty(0, np.int64), *(r for r, t in zip(rows, toxic) if t == side)]),
                         minlength=SIZE) for side in (0, 1)]
     totals = [np.sum(toxic == side) for side in (0, 1)]
     odds = [np.log((s + 0.5) / (n - s + 0.5)) for s, n in zip(seen, totals)]
     error = np.sqrt(sum(1 / (s + 0.5) + 1 / (n - s + 0.5) for s, n in zip(seen, totals)))
-    score = np.where(seen[1] >= least_rows, (odds[1] - odds[0]) / error, 0)
-    best = np.argsort(-score)[:most]
-    return np.sort(best[score[best] > 4])
+    lead = odds[1] - odds[0]
+    rank = np.where((seen[1] >= least_rows) & (lead > 4 * error), lead - 2 * error, 0)
+    best = np.argsort(-rank)[:most]
+    return np.sort(best[rank[best] > 0])
 
 
 def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarray:
