@@ -2,8 +2,8 @@
 
 Spark's own CSV typing turns a misspelt cell into NULL without a word, and
 casts reject the ``315.0`` spelling that integer columns take whenever a file
-has an empty cell.  These expressions accept every numeric literal whose
-value fits the declared type (``315``, ``315.0``, ``-94.0``), booleans as
+has an empty cell.  These expressions accept digits with or without ``.0`` in
+integer columns, every numeric literal in double columns, booleans as
 T/F/true/false in any case, compute a violation reason for every other
 cell, and fail the job through ``raise_error`` when a typed scan meets one.
 
@@ -40,10 +40,12 @@ INTEGER_RANGE = {
 
 NUMERIC_TYPES = ("BIGINT", "INTEGER", "SMALLINT", "UTINYINT", "DOUBLE")
 
-# Optionally signed digits with an optional all-zero fraction: 315, -94, 315.0.
-INTEGER_TEXT = r"^([+-]?[0-9]+)(\.0*)?$"
+# Optionally signed digits, with or without ".0": 315, -94, 315.0.
+INTEGER_TEXT = r"^([+-]?[0-9]+)(\.0)?\z"
 # Any decimal literal, with optional exponent: 49.95, .5, 1e3, -2.5E-3.
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A non-zero digit behind the point, however far: also fractions too small for a double to hold.
+FRACTION_TEXT = r"^[+-]?[0-9]*\.[0-9]*[1-9][0-9]*\z"
 # Spellings of the two boolean values, compared after lower-casing.
 BOOLEAN_TRUE = ("t", "true")
 BOOLEAN_FALSE = ("f", "false")
@@ -62,28 +64,31 @@ def _exact_long(c: str) -> str:
     return f"try_cast(regexp_extract({c}, {sql_string(INTEGER_TEXT)}, 1) AS BIGINT)"
 
 
+def _in_range(c: str, logical: str, d: str) -> str:
+    """SQL for whether text that matches ``INTEGER_TEXT`` holds a value of the type; ``d`` is its double parse."""
+    lo, hi = INTEGER_RANGE[logical]
+    return f"{_exact_long(c)} IS NOT NULL" if logical == "BIGINT" else f"{d} BETWEEN {lo} AND {hi}"
+
+
 def violation_reason_sql(c: str, logical: str, parsed: str | None = None) -> str:
     """SQL for why text cell ``c`` does not fit ``logical``; NULL when it fits or is empty.
 
-    Reasons: ``not_a_number`` (not a numeric literal in a numeric column),
-    ``fractional`` (non-zero fraction in an integer column),
-    ``out_of_range`` (outside the type's range) and ``not_boolean``.  Text
-    columns never fail.  ``parsed`` names a column already holding the
+    Reasons: ``fractional`` (non-zero fraction in an integer column),
+    ``out_of_range`` (outside the type's range), ``not_a_number`` (any other
+    cell that is no literal of the type, such as ``1e3`` in an integer column)
+    and ``not_boolean``.  Text columns never fail.  A typed scan refuses exactly
+    the cells that have a reason.  ``parsed`` names a column already holding the
     cell's double parse.
     """
     if logical in INTEGER_RANGE:
         lo, hi = INTEGER_RANGE[logical]
         d = parsed or f"try_cast({c} AS DOUBLE)"
-        if logical == "BIGINT":
-            in_range = f"({_exact_long(c)} IS NOT NULL OR ({d} >= -9.223372036854775808E18 AND {d} < 9.223372036854775808E18))"
-        else:
-            in_range = f"{d} BETWEEN {lo} AND {hi}"
         return (
             f"CASE WHEN {c} IS NULL THEN NULL "
+            f"WHEN {c} RLIKE {sql_string(INTEGER_TEXT)} THEN CASE WHEN {_in_range(c, logical, d)} THEN NULL ELSE 'out_of_range' END "
             f"WHEN NOT {c} RLIKE {sql_string(NUMBER_TEXT)} THEN 'not_a_number' "
-            f"WHEN isnan({d}) OR abs({d}) = double('inf') THEN 'out_of_range' "
-            f"WHEN {d} % 1 != 0 THEN 'fractional' "
-            f"WHEN NOT {in_range} THEN 'out_of_range' END"
+            f"WHEN {c} RLIKE {sql_string(FRACTION_TEXT)} OR abs({d}) < 1e18 AND {d} % 1 != 0 THEN 'fractional' "
+            f"WHEN {d} BETWEEN {lo} AND {hi} THEN 'not_a_number' ELSE 'out_of_range' END"
         )
     if logical == "DOUBLE":
         return f"CASE WHEN {c} IS NOT NULL AND NOT {c} RLIKE {sql_string(NUMBER_TEXT)} THEN 'not_a_number' END"
@@ -93,6 +98,12 @@ def violation_reason_sql(c: str, logical: str, parsed: str | None = None) -> str
     return "CAST(NULL AS STRING)"
 
 
+def any_violation_sql(c: str, logical: str, parsed: str, types: set[str]) -> str:
+    """``violation_reason_sql`` for cells of several columns: ``logical`` is SQL for the type of the cell's column."""
+    branches = " ".join(f"WHEN {sql_string(t)} THEN {violation_reason_sql(c, t, parsed)}" for t in sorted(types))
+    return f"CASE {logical} {branches} END"
+
+
 def _fail(name: str, logical: str, c: str) -> str:
     message = sql_string(f"cell of column {name} does not fit {logical}: ")
     return f"raise_error(concat({message}, CAST({c} AS STRING)))"
@@ -121,13 +132,10 @@ def typed_cell_sql(name: str, source_type: T.DataType, logical: str, parsed: str
     fail = _fail(name, logical, c)
     if isinstance(source_type, T.StringType):
         if logical in INTEGER_RANGE:
-            lo, hi = INTEGER_RANGE[logical]
             if logical == "BIGINT":
                 return f"CASE WHEN {c} IS NULL THEN NULL WHEN {_exact_long(c)} IS NOT NULL THEN {_exact_long(c)} ELSE {fail} END"
-            # The pattern check rules out spellings the cast would also take
-            # (padding, a d/f suffix, NaN).
             d = quoted(parsed) if parsed else parse_sql(name)
-            return (f"CASE WHEN {d} BETWEEN {lo} AND {hi} AND {d} % 1 = 0 AND {c} RLIKE {sql_string(NUMBER_TEXT)} "
+            return (f"CASE WHEN {_in_range(c, logical, d)} AND {c} RLIKE {sql_string(INTEGER_TEXT)} "
                     f"THEN CAST({d} AS {target}) WHEN {c} IS NULL THEN NULL ELSE {fail} END")
         if logical == "DOUBLE":
             d = quoted(parsed) if parsed else parse_sql(name)
@@ -169,8 +177,8 @@ def spelling_class_sql(c: str) -> str:
     """
     return (
         f"CASE WHEN {c} IS NULL THEN 'empty' "
-        f"WHEN {c} RLIKE {sql_string(r'^[+-]?[0-9]+$')} THEN 'integer' "
-        f"WHEN {c} RLIKE {sql_string(r'^[+-]?[0-9]+[.]0$')} THEN 'integer_dot_zero' "
+        f"WHEN {c} RLIKE {sql_string(r'^[+-]?[0-9]+\z')} THEN 'integer' "
+        f"WHEN {c} RLIKE {sql_string(r'^[+-]?[0-9]+[.]0\z')} THEN 'integer_dot_zero' "
         f"WHEN {c} RLIKE {sql_string(NUMBER_TEXT)} THEN 'decimal' "
         f"WHEN {c} IN ('T', 'F') THEN 'boolean_letter' "
         f"WHEN lower({c}) IN ('true', 'false') THEN 'boolean_word' "

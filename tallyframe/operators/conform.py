@@ -16,8 +16,6 @@ from pyspark.sql import types as T
 
 from tallyframe.spec import DEFAULT_SPEC, WarehouseSpec
 
-CONTRACT_RULES = ("no_hyphen_ids", "id_count_38", "has_TransactionID", "has_DeviceType", "has_DeviceInfo")
-
 
 def canonical_name(name: str, spec: WarehouseSpec = DEFAULT_SPEC) -> str:
     """``id-NN`` (exactly two ASCII digits) becomes ``id_NN``; other names stay."""
@@ -72,7 +70,7 @@ def drift_report(names: Sequence[str], canonical_layout: Sequence[str],
     """Missing, unknown and colliding names of a header against the canonical layout.
 
     Rows are ``(column_name, issue, raw_names)``; ``raw_names`` lists, in file
-    order, the raw names that map to a colliding canonical name.
+    order, the raw names behind it; a missing name has none.
     """
     repaired = canonical_names(names, spec)
     layout = list(canonical_layout)
@@ -86,7 +84,7 @@ def drift_report(names: Sequence[str], canonical_layout: Sequence[str],
             rows.append((name, "missing", []))
     for canon, raws in sources.items():
         if canon not in layout_set:
-            rows.append((canon, "unknown", []))
+            rows.append((canon, "unknown", list(raws)))
         if len(raws) > 1:
             rows.append((canon, "colliding", list(raws)))
     return rows

@@ -10,21 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest key set joined by broadcast; beyond it the join shuffles both sides.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in ``keys``.
-
-    The key set is counted first: when it is within ``limit`` it is broadcast,
-    so the wide rows are filtered where they lie instead of being shuffled;
-    a larger key set falls back to a shuffled semi join.
-    """
-    if keys.count() <= limit:
-        return df.join(F.broadcast(keys), key, "left_semi")
-    return df.join(keys, key, "left_semi")
-
 
 def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     """Rows of each named table, repeated rows each counted."""
@@ -55,7 +40,7 @@ def duplicate_keys(raw: DataFrame, key: str) -> DataFrame:
     reach the full-width grouping.
     """
     repeated = raw.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(key)
-    rows = restrict_to_keys(raw, repeated, key)
+    rows = raw.join(repeated, key, "left_semi")
     distinct_rows = rows.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("c"))
     return distinct_rows.groupBy(key).agg(
         F.sum("c").cast("bigint").alias("n_rows"),

@@ -17,19 +17,16 @@ from pyspark.sql import functions as F
 from tallyframe.functions import ladder
 from tallyframe.functions.cells import NUMERIC_TYPES
 from tallyframe.functions.cells import quoted
-from tallyframe.operators.profile import inferred_kind, numeric_profile
+from tallyframe.operators.profile import inferred_kind
 
 
-def layout_profile(df: DataFrame, layout: DataFrame, source: str) -> DataFrame:
-    """Numeric profile of ``df`` for every numeric column of the declared layout.
+def layout_profile(profile: DataFrame, layout: DataFrame, source: str) -> DataFrame:
+    """A numeric profile with one row for every numeric column of the declared layout.
 
     ``layout`` has ``source, position, column_name, logical_type``.  Columns
-    without any value (or absent from ``df``) keep NULL statistics.
+    that ``profile`` lacks, as they have no value, keep NULL statistics.
     """
     numeric = layout.where((F.col("source") == source) & F.col("logical_type").isin(*NUMERIC_TYPES))
-    names = [r[0] for r in numeric.select("column_name").orderBy("position").collect()]
-    present = [n for n in names if n in df.columns]
-    profile = numeric_profile(df, present)
     return numeric.join(profile, "column_name", "left").select(
         F.col("source"), F.col("position"), F.col("column_name"), F.col("logical_type"),
         "min_value", "max_value", "all_whole", F.coalesce("n_values", F.lit(0)).alias("n_values"))
@@ -164,14 +161,14 @@ def roundtrip_check(df: DataFrame, recommendations: DataFrame, source: str) -> D
     ).withColumn("passed", F.col("changed_values") == 0)
 
 
-def split_type_drift(df: DataFrame, layout: DataFrame, source: str, split_col: str,
+def split_type_drift(per_split: DataFrame, layout: DataFrame, source: str, split_col: str,
                      labelled: str, other: str) -> DataFrame:
     """Type each split alone would choose, the union's choice, and whether the
-    labelled split's choice holds every value of the other split."""
+    labelled split's choice holds every value of the other split.
+
+    ``per_split`` is a numeric profile with one row per split and column.
+    """
     numeric = layout.where((F.col("source") == source) & F.col("logical_type").isin(*NUMERIC_TYPES))
-    names = [r[0] for r in numeric.select("column_name").orderBy("position").collect()]
-    present = [n for n in names if n in df.columns]
-    per_split = numeric_profile(df, present, by=[split_col])
 
     def pick(split: str, field: str):
         return F.first(F.when(F.col(split_col) == split, F.col(field)), ignorenulls=True)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.cells import NUMBER_TEXT, quoted
+from tallyframe.functions.cells import NUMBER_TEXT, NUMERIC_TYPES, any_violation_sql, quoted, sql_string
 
 
 def _name_of(index: Column, names: Sequence[str]) -> Column:
@@ -61,6 +61,38 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     )
 
 
+def cell_profile(raw: DataFrame, types: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """The profile of ``numeric_profile`` straight from an extract's cells.
+
+    Cells become ``(column index, text)`` pairs before they are checked, so one
+    expression that looks up its column's limits does the work of hundreds.  A
+    cell that doesn't fit its declared type fails the job, as in a typed scan.
+    """
+    columns = [c for c in raw.columns if types.get(c) in NUMERIC_TYPES]
+    if not columns:
+        return numeric_profile(raw, [], by)
+    cells = long_form(raw, columns, "CAST({c} AS STRING)", keep=by).where(F.col("v").isNotNull())
+    name, logical = (f"element_at(array({', '.join(map(sql_string, texts))}), i + 1)" for texts in (columns, [types[c] for c in columns]))
+    reason = any_violation_sql("v", logical, "d", {types[c] for c in columns})
+    checked = cells.selectExpr(*[quoted(b) for b in by], "i", "v", "try_cast(v AS DOUBLE) AS d").selectExpr(
+        *[quoted(b) for b in by], "i",
+        f"CASE WHEN {reason} IS NULL THEN d ELSE raise_error(concat('cell of column ', {name}, ' does not fit ', {logical}, ': ', v)) END AS v")
+    return checked.groupBy(*by, "i").agg(
+        F.min("v").alias("min_value"), F.max("v").alias("max_value"), F.bool_and(F.col("v") % 1 == 0).alias("all_whole"),
+        F.count("v").alias("n_values"),
+    ).select(*by, F.expr(name).alias("column_name"), "min_value", "max_value", "all_whole", "n_values")
+
+
+def merged_profiles(profiles: list[DataFrame]) -> DataFrame:
+    """One profile of several files from the profiles of each."""
+    stacked = profiles[0]
+    for p in profiles[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.groupBy("column_name").agg(
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+        F.bool_and("all_whole").alias("all_whole"), F.sum("n_values").alias("n_values"))
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """NULLs per column and the row count, in one pass.
 
@@ -151,7 +183,7 @@ def text_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     number = F.when(F.col("v").rlike(NUMBER_TEXT), F.col("v").try_cast("double"))
     return cells.groupBy(*by, "i").agg(
         F.bool_and(F.lower("v").isin("t", "f", "true", "false")).alias("all_bool"),
-        F.bool_and(F.col("v").rlike(r"^[+-]?[0-9]+$")).alias("all_int"),
+        F.bool_and(F.col("v").rlike(r"^[+-]?[0-9]+\z")).alias("all_int"),
         F.bool_and(number.isNotNull()).alias("all_num"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.cells import INTEGER_RANGE, quoted, spelling_class_sql, violation_reason_sql
+from tallyframe.functions.cells import any_violation_sql, quoted, spelling_class_sql, sql_string
 from tallyframe.operators import assemble, conform, keys
-from tallyframe.operators.profile import _name_of
+from tallyframe.operators.profile import _name_of, long_form
 from tallyframe.sources.extracts import Extracts, open_extracts
 
 RAW_ROW_COUNTS_SQL = """
@@ -272,33 +272,16 @@ VIOLATION_SCHEMA = "table_name string, TransactionID bigint, column_name string,
 
 def _violations(raw: DataFrame, table: str, types: dict[str, str], key: str) -> DataFrame:
     """Every cell of ``raw`` that does not fit its declared type, one row each."""
-    fields = {f.name: f.dataType for f in raw.schema.fields}
-    checks = []
-    parses = []
-    for i, name in enumerate(raw.columns):
-        logical = types.get(name)
-        if logical is None or logical == "VARCHAR":
-            continue
-        c = quoted(name)
-        cell = c if isinstance(fields[name], T.StringType) else f"CAST({c} AS STRING)"
-        parsed = None
-        if logical in INTEGER_RANGE:
-            parsed = f"_parsed_{i}"
-            parses.append(f"try_cast({cell} AS DOUBLE) AS {parsed}")
-        reason = violation_reason_sql(cell, logical, parsed)
-        checks.append(f"named_struct('column_name', {sql_literal(name)}, 'cell', {cell}, 'reason', {reason})")
-    if not checks:
+    columns = [c for c in raw.columns if types.get(c, "VARCHAR") != "VARCHAR"]
+    if not columns:
         return raw.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
-    # Each integer cell is parsed once, in a first projection, and its
-    # reason read from that parse.
-    staged = raw.selectExpr("*", *parses)
-    failing = f"filter(array({', '.join(checks)}), x -> x.reason IS NOT NULL)"
-    return staged.selectExpr(f"CAST({quoted(key)} AS BIGINT) AS TransactionID", f"inline({failing})").select(
-        F.lit(table).alias("table_name"), "TransactionID", "column_name", "cell", "reason")
-
-
-def sql_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # One check for all cells, which looks up the type of the cell's column.
+    name, logical = (f"element_at(array({', '.join(map(sql_string, texts))}), i + 1)" for texts in (columns, [types[c] for c in columns]))
+    cells = long_form(raw.withColumn("_row_key", F.col(quoted(key)).cast("bigint")), columns, "CAST({c} AS STRING)", keep=["_row_key"])
+    reasons = cells.where("v IS NOT NULL").selectExpr("*", "try_cast(v AS DOUBLE) AS d").selectExpr(
+        "_row_key AS TransactionID", f"{name} AS column_name", "v AS cell",
+        f"{any_violation_sql('v', logical, 'd', {types[c] for c in columns})} AS reason")
+    return reasons.where("reason IS NOT NULL").select(F.lit(table).alias("table_name"), "TransactionID", "column_name", "cell", "reason")
 
 
 def typed_scan_violations(spark: SparkSession, root: str) -> DataFrame:

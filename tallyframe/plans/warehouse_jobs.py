@@ -19,8 +19,7 @@ from tallyframe.session import fresh_subdir
 from tallyframe.sources.extracts import Extracts, open_extracts
 from tallyframe.spec import DEFAULT_SPEC, WarehouseSpec
 
-# Last day of the fitting fold in the day-based holdout: with labelled days
-# 1..182 it keeps the final 30 labelled days for validation.
+# The cutoff for which the two holdout statements below are written.
 HOLDOUT_CUTOFF_DAY = 152
 
 # The key-level warehouse for the reports below: transactions of both splits
@@ -318,13 +317,13 @@ def empty_identity_matches(spark: SparkSession, root: str) -> DataFrame:
     return analysis.empty_matches(w, extracts.spec)
 
 
-def day_holdout_split(spark: SparkSession, root: str, cutoff: int = HOLDOUT_CUTOFF_DAY) -> DataFrame:
+def day_holdout_split(spark: SparkSession, root: str, cutoff: int) -> DataFrame:
     """Labelled warehouse rows, repeats kept, with their fold of the day-based holdout."""
     extracts = open_extracts(spark, root)
     return analysis.day_holdout(assemble.labelled_rows(extracts), cutoff, extracts.spec)
 
 
-def holdout_fold_summary(spark: SparkSession, root: str, cutoff: int = HOLDOUT_CUTOFF_DAY) -> DataFrame:
+def holdout_fold_summary(spark: SparkSession, root: str, cutoff: int) -> DataFrame:
     extracts, w = _weighted(spark, root)
     return analysis.holdout_summary(w, cutoff, extracts.spec)
 
@@ -415,7 +414,7 @@ def warehouse_layout(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-def fraud_model_day_holdout(spark: SparkSession, root: str, cutoff: int = HOLDOUT_CUTOFF_DAY) -> DataFrame:
+def fraud_model_day_holdout(spark: SparkSession, root: str, cutoff: int) -> DataFrame:
     """Fit a fraud classifier on the fitting fold; score the validation fold and the unlabelled split.
 
     Returns one row per scored transaction with its fold, label (NULL when

@@ -101,29 +101,13 @@ def _file_stamp(spark: SparkSession, df: DataFrame) -> tuple:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
+    """Deal the raw rows over as many partitions as ``tallyframe.scan.partitions`` says, if it is set.
 
-    A Parquet file is split only at row-group boundaries, so a few large
-    single-group files would leave the per-cell typing on a handful of
-    cores.  Large inputs arrive in many splits and pass through untouched;
-    column pruning still reaches the scan below the round-robin exchange.
+    A Parquet file is split at row groups only.  The setting helps where a few
+    files of one row group each meet many cores; it holds for every table.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not files or len(files) * 2 > cores:
-        return df
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b").rstrip("B"))
-    splits = max(len(files), total // max(split, 1))
-    if splits * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("tallyframe.scan.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def open_extracts(spark: SparkSession, root: str, spec: WarehouseSpec = DEFAULT_SPEC,

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.cells import spelling_class_sql, violation_reason_sql
 from tallyframe.operators.assemble import typed_scan
+from tallyframe.operators.profile import cell_profile
 
 
 def _one_column(spark, cells):
@@ -10,7 +11,7 @@ def _one_column(spark, cells):
 
 
 @pytest.mark.parametrize("logical,cells,expected", [
-    ("SMALLINT", ["315.0", "315", "-94.0", None, "+7", "0.00"], [315, 315, -94, None, 7, 0]),
+    ("SMALLINT", ["315.0", "315", "-94.0", None, "+7"], [315, 315, -94, None, 7]),
     ("UTINYINT", ["0", "255.0", "128"], [0, 255, 128]),
     ("INTEGER", ["2147483647", "-2147483648.0"], [2147483647, -2147483648]),
     ("BIGINT", ["9223372036854775807", "-5.0"], [9223372036854775807, -5]),
@@ -47,13 +48,26 @@ def test_undeclared_column_is_refused(spark):
 
 @pytest.mark.parametrize("logical,cell,reason", [
     ("SMALLINT", "315.0", None), ("SMALLINT", "abc", "not_a_number"), ("SMALLINT", "2.7", "fractional"),
+    ("SMALLINT", "315\n", "not_a_number"), ("SMALLINT", "315.00", "not_a_number"), ("SMALLINT", "1e3", "not_a_number"),
+    ("UTINYINT", "255.00000000000000001", "fractional"), ("SMALLINT", "1e300", "out_of_range"),
     ("UTINYINT", "256", "out_of_range"), ("UTINYINT", "-1", "out_of_range"), ("DOUBLE", "x1", "not_a_number"),
-    ("DOUBLE", "1.5", None), ("BOOLEAN", "yes", "not_boolean"), ("BOOLEAN", "True", None),
-    ("VARCHAR", "anything", None), ("SMALLINT", None, None), ("BIGINT", "9223372036854775808", "out_of_range"),
+    ("DOUBLE", "1.5", None), ("DOUBLE", "1.5\n", "not_a_number"), ("BOOLEAN", "yes", "not_boolean"), ("BOOLEAN", "True", None),
+    ("VARCHAR", "anything", None), ("SMALLINT", None, None), ("BIGINT", "1e3", "not_a_number"),
+    ("BIGINT", "9223372036854775807", None), ("BIGINT", "9223372036854775808", "out_of_range"),
+    ("BIGINT", "-9223372036854775808", None), ("BIGINT", "-9223372036854775809", "out_of_range"),
 ])
-def test_violation_reasons(spark, logical, cell, reason):
+def test_scan_refuses_exactly_the_cells_with_a_reason(spark, logical, cell, reason):
     df = _one_column(spark, [cell])
     assert df.select(F.expr(violation_reason_sql("c", logical))).first()[0] == reason
+    scan = typed_scan(df, {"c": logical})
+    if reason is None:
+        assert (scan.first()[0] is None) == (cell is None)
+    else:
+        with pytest.raises(Exception, match="does not fit"):
+            scan.collect()
+        if logical != "BOOLEAN":
+            with pytest.raises(Exception, match="column c does not fit"):
+                cell_profile(df, {"c": logical}).collect()
 
 
 def test_spelling_classes(spark):
