@@ -14,7 +14,6 @@ Sub-packages:
                  profile, narrowing, quality gates, key audits, analyses)
 * ``plans``      whole jobs taking ``(spark, root)``: the warehouse build and
                  every report over it
-* ``streaming``  notes on incremental use; the build itself is a full rebuild
 """
 
 from tallyframe.spec import WarehouseSpec
