@@ -393,24 +393,25 @@ def build_warehouse(spark: SparkSession, root: str, out_root: str, expected: dic
     return version
 
 
-def _published(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
-    out_root = fresh_subdir(spark, "warehouse")
-    build_warehouse(spark, root, out_root)
-    return publish.read_published(spark, out_root)
-
-
 def warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Build and publish the warehouse, then report stored rows, columns and bytes."""
-    table, version = _published(spark, root)
-    n_bytes = publish.stored_bytes(spark, version)
-    return table.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-        "rows", F.lit(len(table.columns)).cast("int").alias("columns"), F.lit(n_bytes).cast("bigint").alias("bytes"))
+    """Build and publish a warehouse, report its stored rows, columns and bytes, and remove it again.
+
+    Its rows are expected to be as many as the extracts yield, repeated identity keys included.
+    """
+    folder = fresh_subdir(spark, "warehouse")
+    expected = {r[0]: r["row_count"] for r in split_counts(spark, root).collect()}
+    build_warehouse(spark, root, folder, expected=expected)
+    table, version = publish.read_published(spark, folder)
+    row = (table.count(), len(table.columns), publish.stored_bytes(spark, version))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)  # made above, under a name of its own
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return spark.createDataFrame([row], "rows bigint, columns int, bytes bigint")
 
 
 def warehouse_layout(spark: SparkSession, root: str) -> DataFrame:
-    """The published table's columns, in the fixed order, with Spark type names."""
-    table, _ = _published(spark, root)
-    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(table.schema.fields, start=1)]
+    """The warehouse's columns, in the fixed order, with Spark type names; known without reading a row."""
+    fields = assemble.warehouse(open_extracts(spark, root)).schema.fields
+    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields, start=1)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 

@@ -21,22 +21,24 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
 
 
-def read_text_csv(spark: SparkSession, path: str, header: list[str] | None = None) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, header: list[str] | None = None, multi_line: bool = False) -> DataFrame:
     """Every cell as text under the file's header; an empty cell is NULL.
 
     The schema is built from the header, so names bind by name, and the
-    read is FAILFAST.  Parser column pruning is switched off for the session
+    read is FAILFAST.  Parser column pruning is switched off for this read,
     because with it a ragged row is not detected once columns are pruned.
+    ``multi_line`` is for files whose quoted cells hold line breaks; such a file
+    is read by a single task.
     """
     names = header or csv_header(spark, path)
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
+        .option("columnPruning", False)
+        .option("multiLine", multi_line)
         .csv(path)
     )
 

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from tallyframe.plans import raw_jobs, warehouse_jobs
 from tallyframe.sources.csv import read_conformed_csv, read_inferred_csv, read_typed_csv
 from tallyframe.spec import WarehouseSpec
@@ -76,8 +78,23 @@ def test_published_layout_has_438_columns_in_fixed_order(spark, data_dir):
     assert types["TransactionID"] == "bigint" and types["TransactionDT"] == "int" and types["M1"] == "boolean"
 
 
-def test_summary_counts_stored_rows(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_summary_counts_stored_rows(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
     row = warehouse_jobs.warehouse_summary(spark, root).first()
     expected = warehouse_jobs.split_counts(spark, root).groupBy().sum("row_count").first()[0]
     assert row["rows"] == expected and row["columns"] == 438 and row["bytes"] > 0
+
+
+def test_a_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    from tallyframe.sources.csv import read_text_csv
+
+    path = tmp_path / "rows.csv"
+    path.write_text("a,b\n" + "".join(f"{i},x\n" for i in range(200_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        df = read_text_csv(spark, str(path))
+        assert df.count() == 200_000 and df.rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
