@@ -104,6 +104,17 @@ def any_violation_sql(c: str, logical: str, parsed: str, types: set[str]) -> str
     return f"CASE {logical} {branches} END"
 
 
+def comparable_cell_sql(c: str, logical: str, parsed: str) -> str:
+    """SQL for a spelling of text cell ``c`` that two cells of a column share exactly if their typed values are equal.
+
+    ``logical`` is SQL for the type of the cell's column; ``parsed`` holds the cell's double parse.
+    """
+    words = ", ".join(map(sql_string, BOOLEAN_TRUE))
+    # Adding zero turns a negative zero into a positive one.
+    return (f"CASE {logical} WHEN 'VARCHAR' THEN {c} WHEN 'BOOLEAN' THEN CAST(lower({c}) IN ({words}) AS STRING) "
+            f"WHEN 'BIGINT' THEN CAST({_exact_long(c)} AS STRING) ELSE CAST({parsed} + 0.0D AS STRING) END")
+
+
 def _fail(name: str, logical: str, c: str) -> str:
     message = sql_string(f"cell of column {name} does not fit {logical}: ")
     return f"raise_error(concat({message}, CAST({c} AS STRING)))"

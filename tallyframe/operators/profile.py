@@ -16,21 +16,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.cells import NUMBER_TEXT, NUMERIC_TYPES, any_violation_sql, quoted, sql_string
+from tallyframe.functions.cells import (
+    NUMBER_TEXT, NUMERIC_TYPES, any_violation_sql, comparable_cell_sql, quoted, sql_string)
+
+#: Spark sorts its input when sketches of more than 128 groups are built at once.
+SKETCH_GROUPS = 100
 
 
 def _name_of(index: Column, names: Sequence[str]) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in names]), index + 1)
 
 
-def long_form(df: DataFrame, columns: Sequence[str], value: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per (row, column) pair: ``i`` (column index) and ``v``.
+def long_form(df: DataFrame, columns: Sequence[str], value: str, keep: Sequence[str] = (), first: int = 0) -> DataFrame:
+    """One row per (row, column) pair: ``i`` (column index, counted from ``first``) and ``v``.
 
     ``value`` is a SQL template with ``{c}`` for the quoted column, such as
     ``"CAST({c} AS DOUBLE)"``.  Built as one SQL expression, so planning stays
     fast for hundreds of columns.
     """
-    pairs = ", ".join(f"named_struct('i', {i}, 'v', {value.format(c=quoted(c))})" for i, c in enumerate(columns))
+    pairs = ", ".join(f"named_struct('i', {i}, 'v', {value.format(c=quoted(c))})" for i, c in enumerate(columns, first))
     return df.selectExpr(*[quoted(k) for k in keep], f"inline(array({pairs}))")
 
 
@@ -61,26 +65,40 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     )
 
 
+def _checked(cells: DataFrame, columns: Sequence[str], types: dict[str, str], result: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Long-form text cells ``i`` and ``v``, each ``v`` replaced by ``result``; one that doesn't fit its type fails the job.
+
+    One expression that looks up its column's limits does the work of hundreds.
+    ``result`` is SQL that may use ``v``, its double parse ``d``, and
+    ``{logical}`` for the column's declared type.
+    """
+    name, logical = (f"element_at(array({', '.join(map(sql_string, texts))}), i + 1)" for texts in (columns, [types[c] for c in columns]))
+    reason = any_violation_sql("v", logical, "d", {types[c] for c in columns})
+    kept = [quoted(k) for k in keep]
+    return cells.selectExpr(*kept, "i", "v", "try_cast(v AS DOUBLE) AS d").selectExpr(
+        *kept, "i", f"CASE WHEN {reason} IS NULL THEN {result.format(logical=logical)} "
+                    f"ELSE raise_error(concat('cell of column ', {name}, ' does not fit ', {logical}, ': ', v)) END AS v")
+
+
+def cell_values(cells: DataFrame, columns: Sequence[str], types: dict[str, str]) -> DataFrame:
+    """Long-form text cells with each ``v`` in a spelling that is the same exactly if the typed values are."""
+    return _checked(cells, columns, types, comparable_cell_sql("v", "{logical}", "d"))
+
+
 def cell_profile(raw: DataFrame, types: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
     """The profile of ``numeric_profile`` straight from an extract's cells.
 
-    Cells become ``(column index, text)`` pairs before they are checked, so one
-    expression that looks up its column's limits does the work of hundreds.  A
-    cell that doesn't fit its declared type fails the job, as in a typed scan.
+    Cells become ``(column index, text)`` pairs before they are checked.  A cell
+    that doesn't fit its declared type fails the job, as in a typed scan.
     """
     columns = [c for c in raw.columns if types.get(c) in NUMERIC_TYPES]
     if not columns:
         return numeric_profile(raw, [], by)
     cells = long_form(raw, columns, "CAST({c} AS STRING)", keep=by).where(F.col("v").isNotNull())
-    name, logical = (f"element_at(array({', '.join(map(sql_string, texts))}), i + 1)" for texts in (columns, [types[c] for c in columns]))
-    reason = any_violation_sql("v", logical, "d", {types[c] for c in columns})
-    checked = cells.selectExpr(*[quoted(b) for b in by], "i", "v", "try_cast(v AS DOUBLE) AS d").selectExpr(
-        *[quoted(b) for b in by], "i",
-        f"CASE WHEN {reason} IS NULL THEN d ELSE raise_error(concat('cell of column ', {name}, ' does not fit ', {logical}, ': ', v)) END AS v")
-    return checked.groupBy(*by, "i").agg(
+    return _checked(cells, columns, types, "d", by).groupBy(*by, "i").agg(
         F.min("v").alias("min_value"), F.max("v").alias("max_value"), F.bool_and(F.col("v") % 1 == 0).alias("all_whole"),
         F.count("v").alias("n_values"),
-    ).select(*by, F.expr(name).alias("column_name"), "min_value", "max_value", "all_whole", "n_values")
+    ).select(*by, _name_of(F.col("i"), columns).alias("column_name"), "min_value", "max_value", "all_whole", "n_values")
 
 
 def merged_profiles(profiles: list[DataFrame]) -> DataFrame:
@@ -93,29 +111,35 @@ def merged_profiles(profiles: list[DataFrame]) -> DataFrame:
         F.bool_and("all_whole").alias("all_whole"), F.sum("n_values").alias("n_values"))
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """NULLs per column and the row count, in one pass.
+def null_mask(columns: Sequence[str]) -> Column:
+    """Array of 64-bit integers with one bit per column, set where the column is NULL; 63 bits of each are used."""
+    words = [columns[k:k + 63] for k in range(0, len(columns), 63)]
+    return F.expr("array(" + ", ".join(
+        " | ".join(f"IF({quoted(c)} IS NULL, {1 << bit}L, 0L)" for bit, c in enumerate(word)) for word in words) + ")")
+
 
-    Each row emits only the indexes of its NULL cells plus one marker, so the
-    work is proportional to the NULL cells, not to rows times columns.
+def count_nulls(masks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """NULLs per column and the row count, from ``nulls`` (see ``null_mask``) and the rows' ``weight``.
+
+    Rows are first grouped by which of their cells are NULL, which leaves few.
     """
-    columns = df.columns
-    flags = ", ".join(f"CASE WHEN {quoted(c)} IS NULL THEN {i} END" for i, c in enumerate(columns))
-    cells = df.selectExpr(f"explode(concat(array(-1), filter(array({flags}), x -> x IS NOT NULL))) AS i")
-    counts = cells.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
-    # The marker's count is the row count; the frame has one row per column,
-    # so spreading it with a window over the whole frame is cheap.
-    layout = df.sparkSession.createDataFrame([(-1, None)] + list(enumerate(columns)), "i int, column_name string")
+    patterns = masks.groupBy("nulls").agg(F.sum("weight").alias("n"))
+    # The marker -1 stands for the row itself.
+    cells = patterns.selectExpr("n", f"""explode(concat(array(-1), filter(sequence(0, {len(columns) - 1}),
+        i -> (shiftright(nulls[CAST(i div 63 AS INT)], i % 63) & 1L) = 1L))) AS i""")
+    counts = cells.groupBy("i").agg(F.sum("n").alias("n"))
+    # The frame has one row per column, so spreading the marker's count with a window over all of it is cheap.
+    layout = masks.sparkSession.createDataFrame([(-1, None)] + list(enumerate(columns)), "i int, column_name string")
     with_total = layout.join(counts, "i", "left").withColumn(
         "row_count", F.max(F.when(F.col("i") == -1, F.col("n"))).over(Window.partitionBy(F.lit(0))))
-    return (
-        with_total.where(F.col("i") >= 0)
-        .select(
-            "column_name",
-            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("null_count"),
-            F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
-        )
-    )
+    return with_total.where(F.col("i") >= 0).select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """NULLs per column of a table, and its row count."""
+    return count_nulls(df.select(null_mask(df.columns).alias("nulls"), F.lit(1).alias("weight")), df.columns)
 
 
 def comparable_text(c: str, data_type: T.DataType) -> str:
@@ -136,36 +160,45 @@ def _value_pairs(df: DataFrame) -> DataFrame:
     return df.selectExpr(f"inline(array({pairs}))").where(F.col("v").isNotNull())
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact number of distinct non-NULL values of every column.
+def _per_column(counts: DataFrame, columns: Sequence[str], result: str, kind: str) -> DataFrame:
+    """``n`` per column index as a column named ``result``; 0 for columns without a value."""
+    layout = counts.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column_name string")
+    return layout.join(counts, "i", "left").select("column_name", F.coalesce("n", F.lit(0)).cast(kind).alias(result))
 
-    ``(column, value)`` pairs are de-duplicated (map-side first), then counted
-    per column.  The shuffle key is the pair, so one huge column still spreads
-    over every partition.
+
+def count_distinct(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct values ``v`` per column index ``i``.
+
+    Pairs are de-duplicated (map-side first), then counted per column.  The
+    shuffle key is the pair, so one huge column still spreads over every
+    partition.
     """
-    columns = df.columns
-    distinct_pairs = _value_pairs(df).distinct()
-    counts = distinct_pairs.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
-    layout = df.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column_name string")
-    return layout.join(counts, "i", "left").select(
-        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("distinct_count"))
-
-
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """HyperLogLog++ estimate of every column's distinct count, in one pass.
-
-    Values are not de-duplicated or shuffled: each partition keeps one sketch
-    per column (partial aggregation) and only sketches are merged.  The
-    default ``rsd=0.004`` uses 2^17 registers per sketch (about 100 KB), so
-    a register collision among a column's first few dozen values, which would
-    cost a small count more than a few percent, is rare; a column without
-    values gets 0.
+    return _per_column(values.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n")), columns, "distinct_count", "bigint")
+
+
+def estimate_distinct(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Estimated number of distinct values ``v`` per column index ``i``, within about one percent.
+
+    Each partition keeps one sketch per column (16 KB at most, far less for few
+    values), and only sketches are shuffled.
     """
-    columns = df.columns
-    sketches = _value_pairs(df).groupBy("i").agg(F.approx_count_distinct("v", rsd).alias("n"))
-    layout = df.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column_name string")
-    return layout.join(sketches, "i", "left").select(
-        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("distinct_estimate"))
+    lanes = range(-(-len(columns) // SKETCH_GROUPS))
+    sketches = values.groupBy((F.col("i") % SKETCH_GROUPS).alias("place")).agg(F.array(*[
+        F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(v), 14) FILTER (WHERE i div {SKETCH_GROUPS} = {lane}))")
+        for lane in lanes]).alias("estimates"))
+    counts = sketches.select("place", F.posexplode("estimates").alias("lane", "n")).select(
+        (F.col("lane") * SKETCH_GROUPS + F.col("place")).alias("i"), "n")
+    return _per_column(counts, columns, "distinct_estimate", "double")
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact number of distinct non-NULL values of every column of a typed table."""
+    return count_distinct(_value_pairs(df), df.columns)
+
+
+def approx_distinct_counts(df: DataFrame) -> DataFrame:
+    """Estimated number of distinct non-NULL values of every column of a typed table."""
+    return estimate_distinct(_value_pairs(df), df.columns)
 
 
 def text_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -174,7 +207,7 @@ def text_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Every cell is read as text (columns the source stores typed are cast to
     text).  Per column and ``by`` group, over non-empty cells: whether every
     cell is a boolean word (T, F, true, false in any case), an optionally
-    signed integer literal, or a decimal number, plus the min, max and
+    signed integer literal, within 64 bits, or a decimal number, plus the min, max and
     wholeness of the numeric values and the count of non-empty cells.  A
     column without a non-empty cell gets no row.
     """
@@ -184,13 +217,14 @@ def text_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.groupBy(*by, "i").agg(
         F.bool_and(F.lower("v").isin("t", "f", "true", "false")).alias("all_bool"),
         F.bool_and(F.col("v").rlike(r"^[+-]?[0-9]+\z")).alias("all_int"),
+        F.bool_and(F.col("v").try_cast("bigint").isNotNull()).alias("all_64_bit"),
         F.bool_and(number.isNotNull()).alias("all_num"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
         F.bool_and(number % 1 == 0).alias("all_whole"),
         F.count(F.lit(1)).alias("n_cells"),
     ).select(*by, _name_of(F.col("i"), columns).alias("column_name"),
-             "all_bool", "all_int", "all_num", "min_value", "max_value", "all_whole", "n_cells")
+             "all_bool", "all_int", "all_64_bit", "all_num", "min_value", "max_value", "all_whole", "n_cells")
 
 
 def inferred_kind() -> Column:

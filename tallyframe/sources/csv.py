@@ -66,12 +66,15 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
 
     One profiling pass decides each column's type (boolean, bigint, double or
     string, see ``profile.inferred_kind``); a second pass applies it.  Boolean
-    words in any case become booleans.
+    words in any case become booleans.  Whole numbers beyond 64 bits make their
+    column double.
     """
     from tallyframe.operators.profile import inferred_kind, text_profile
 
     text = read_text_csv(spark, path)
-    kinds = {r[0]: r[1] for r in text_profile(text).select("column_name", inferred_kind()).collect()}
+    too_large = (inferred_kind() == "bigint") & ~F.col("all_64_bit")
+    kinds = {r[0]: r[1] for r in text_profile(text).select(
+        "column_name", F.when(too_large, "double").otherwise(inferred_kind())).collect()}
     return apply_inferred(text, kinds)
 
 

@@ -27,6 +27,12 @@ def test_inferred_scan_reads_every_cell(spark, tmp_path):
         (7, 315.0, True, "mobile", "Phone, model A"), (8, None, False, None, None), (9, -2.0, False, "desktop", "tab\there")]
 
 
+def test_inferred_scan_reads_whole_numbers_beyond_64_bits_as_double(spark, tmp_path):
+    path = tmp_path / "x.csv"
+    path.write_text("a,b\n99999999999999999999,9223372036854775807\n1,2\n")
+    assert sorted(map(tuple, read_inferred_csv(spark, str(path)).collect())) == [(1.0, 2), (1e20, 2**63 - 1)]
+
+
 def test_conformed_scan_repairs_checks_and_types(spark, tmp_path):
     path = tmp_path / "x.csv"
     path.write_text(DRIFTED)

@@ -5,7 +5,7 @@ All rows below are made up for the test.
 
 import pytest
 
-from tallyframe.operators import analysis, assemble, quality
+from tallyframe.operators import analysis, assemble, columns, profile, quality
 from tallyframe.plans import publish
 from tallyframe.plans.warehouse_jobs import build_warehouse
 from tallyframe.sources.extracts import open_extracts
@@ -174,3 +174,13 @@ def test_rebuild_is_idempotent_and_a_failed_build_keeps_the_published_table(spar
         build_warehouse(spark, root, out, expected={"train": 5, "test": 4}, spec=SPEC, reader=extracts)
     table, version = publish.read_published(spark, out)
     assert version == second and table.count() == 8
+
+
+def test_column_statistics_equal_those_of_the_joined_rows(spark, tmp_path):
+    # Made up: key 2 has two identity rows, and 99 has no transaction.
+    root = write_extracts(tmp_path / "x", train_identity=TRAIN_ID + '2,7,,mobile,\n2,-5,,,"Phone, model A"\n')
+    ex = extracts(spark, root)
+    rows = assemble.warehouse(ex)
+    for name in ("null_counts", "distinct_counts", "approx_distinct_counts"):
+        got = sorted(map(tuple, getattr(columns, name)(ex).collect()))
+        assert got == sorted(map(tuple, getattr(profile, name)(rows).collect())), name
