@@ -25,16 +25,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("toxicity") < 0.5).select(docs.columns)
 
 
+def keep_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Documents whose id is in ``kept``; rows that share an id, or have none, stay if one of them does."""
+    return docs.join(kept.select(F.col("doc_id").alias("kept_id")), F.expr("doc_id <=> kept_id"), "left_semi")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = mark_copies(docs.select("doc_id", "text")).where("copy.kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = mark_copies(docs.select("doc_id", "text")).where("copy.kept")
+    return keep_ids(docs, kept)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    kept = near_copies(docs).where("doc_id = component").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = near_copies(docs).where("doc_id <=> component")
+    return keep_ids(docs, kept)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
