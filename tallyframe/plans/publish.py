@@ -82,6 +82,11 @@ def read_published(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     return df.select(*[F.col(f"`{c}`") for c in columns]), version
 
 
+def published_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The newest published version as input of the reports in ``operators.analysis``: every stored row counts once."""
+    return read_published(spark, root)[0].withColumn("weight", F.lit(1))
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under a folder."""
     fs, hpath = _fs(spark, path)

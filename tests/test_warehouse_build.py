@@ -170,6 +170,9 @@ def test_rebuild_is_idempotent_and_a_failed_build_keeps_the_published_table(spar
     assert version == second
     assert sorted(tuple(r) for r in table.select(*SELECTED).collect()) == EXPECTED
     assert table.columns == assemble.warehouse(extracts(spark, root)).columns
+    weighted = assemble.weighted_facts(extracts(spark, root))
+    for report in (analysis.label_rate_by_slot, analysis.coverage_by_split):
+        assert sorted(report(publish.published_rows(spark, out), SPEC).collect()) == sorted(report(weighted, SPEC).collect())
     with pytest.raises(ValueError, match="split_rows"):
         build_warehouse(spark, root, out, expected={"train": 5, "test": 4}, spec=SPEC, reader=extracts)
     table, version = publish.read_published(spark, out)
