@@ -24,6 +24,19 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
     assert right > 0.97 and alarms < 0.01
 
 
+def test_length_alone_makes_no_text_toxic(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    model = toxicity.learn_toxicity(docs, labels)
+    known = docs.join(labels, "doc_id").where("text is not null").orderBy("doc_id")
+    clean = " ".join(r["text"] for r in known.where("toxic = 0").select("text").collect())
+    toxic = next(r["text"] for r in toxicity.score_toxicity(known.where("toxic = 1"), model).collect() if r["toxicity"] > 0.999)
+    assert len(clean) > 5_000_000
+    rows = spark.createDataFrame([(0, clean), (1, clean[:1_000_000] + " " + toxic + " " + clean[:1_000_000])], "id int, text string")
+    got = {r["id"]: r["toxicity"] for r in toxicity.score_toxicity(rows, model).collect()}
+    assert got[0] < 0.1 and got[1] > 0.5
+
+
 def test_pages_follow_rules_and_then_their_template(spark):
     urls = ["https://A.Example.NET/en/1", "http://x.net/en/1", "http://example.com/de/3", "http://b.example.com/fr/3",
             "http://w.org/fr/", "notexample.net", None, "http://net", "http://y.net?a=/"]
