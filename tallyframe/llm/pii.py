@@ -29,8 +29,12 @@ BEFORE_AT = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Words that may be identifiers: they have four digits at least.
-IDENTIFIER = re.compile(r"[A-Za-z0-9_/#.:-]*[0-9][A-Za-z0-9_/#.:-]*")
+#: Identifiers without a known format are one or more such groups, with four digits at least in all.
+GROUP = re.compile(r"[A-Za-z0-9_/#.:-]*[0-9][A-Za-z0-9_/#.:-]*")
+#: What may stand between two groups; bank codes in account numbers have no digits.
+JOINT = re.compile(r" (?:[A-Z]{1,4} )?")
+#: Letters and digits of the longest account numbers; longer runs of groups are lists, whose groups stand alone.
+LONGEST_GROUPED = 34
 WORD_BEFORE = re.compile(r"(\w+)\W{0,3}(\w+)\W{0,4}\Z")
 
 MENTIONS = "array<struct<kind:string,start:int,stop:int,context:string,identifier:string>>"
@@ -68,17 +72,38 @@ def formatted(text: str) -> Iterator[tuple[str, int, int]]:
                 yield "phone", *m.span()
 
 
+def grouped(text: str, known: list[tuple[str, int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Start and end of the groups outside ``known`` data, those that are joined in one list."""
+    run, at = [], 0
+    for m in GROUP.finditer(text):
+        while at < len(known) and known[at][2] <= m.start():
+            at += 1
+        if any(k[1] < m.end() for k in known[at:at + 1]):
+            continue
+        # Punctuation at the end of a group, or at the start of the next, parts them.
+        if run and not (text[run[-1][1] - 1].isalnum() and m[0][0].isalnum() and JOINT.fullmatch(text, run[-1][1], m.start())):
+            yield run
+            run = []
+        run.append(m.span())
+    if run:
+        yield run
+
+
+def other_identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """Start and end of everything outside ``known`` data that may be an identifier."""
+    for run in grouped(text, known):
+        start, stop = run[0][0], run[-1][1]
+        whole = stop - start <= 2 * LONGEST_GROUPED and sum(map(str.isalnum, text[start:stop])) <= LONGEST_GROUPED
+        for a, b in [(start, stop)] if whole else run:
+            if len(digits_of(text[a:b])) >= 4:
+                yield a, b
+
+
 def mentions_of(text: str) -> list[dict]:
     """Formatted data, and other possible identifiers (of kind null), each with the two words before it."""
     known = sorted(formatted(text), key=lambda f: (f[1], KINDS.index(f[0])))
-    covered, at = [], 0
-    for m in IDENTIFIER.finditer(text):
-        while at < len(known) and known[at][2] <= m.start():
-            at += 1
-        if len(digits_of(m[0])) >= 4 and not any(k[1] < m.end() for k in known[at:at + 1]):
-            covered.append((None, *m.span()))
     out = []
-    for kind, start, stop in known + covered:
+    for kind, start, stop in known + [(None, *span) for span in other_identifiers(text, known)]:
         words = WORD_BEFORE.search(text[max(0, start - 60):start])
         out.append({"kind": kind, "start": start, "stop": stop, "identifier": text[start:stop],
                     "context": " ".join(words.groups()).lower() if words else None})

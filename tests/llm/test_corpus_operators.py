@@ -118,6 +118,25 @@ def test_personal_data_by_format_and_by_context(spark):
     assert [s["kind"] for s in got[53]["formatted"]] == ["phone", "ip"]
 
 
+def test_identifiers_of_several_groups_are_found_whole(spark):
+    # Made-up numbers behind the words that introduce the addresses.
+    numbers = ["0151 2345678", "DE89 3704 0044", "12 34 56", "GB29 NWBK 6016 1331", "030-12 34-56", "99887766"]
+    rows = [(i, f"Please write. My contact is u{i}@mail.example.com today") for i in range(40)]
+    rows += [(50 + i, f"So my contact is {n} today") for i, n in enumerate(numbers)]
+    got = {r["id"]: r for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, n in enumerate(numbers):
+        assert [tuple(s) for s in got[50 + i]["learned"]] == [("email", 17, 17 + len(n))]
+
+
+def test_lists_sentences_and_known_data_part_groups():
+    def others(text):
+        return [m["identifier"] for m in pii.mentions_of(text) if m["kind"] is None]
+
+    assert others("in 2019. 2020 was") == ["2019.", "2020"] and others("12  34") == [] and others("1 2 3") == []
+    assert others(" ".join(["12", "34567"] * 10)) == ["34567"] * 10
+    assert others("10.0.0.1 445566 77") == ["445566 77"]  # a made-up address, then a number
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
