@@ -1,7 +1,11 @@
 """Corpus operators against plain Python on small rows made up for the test, odd ones included."""
 
+import os
 import random
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 import xxhash
@@ -56,6 +60,21 @@ def test_every_benchmark_passage_is_found(spark):
             assert got[i]["items"] == sorted(names) and got[i]["n_words"] == len(text)
 
 
+def test_several_benchmark_blocks_need_no_settings(tmp_path):
+    # A process of its own, without the machine's defaults, as these and the other tests set a checkpoint folder.
+    code = """
+from pyspark.sql import SparkSession
+from tallyframe.llm.decontaminate import find_passages
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+docs = spark.createDataFrame([(1, "one two three four")], "doc_id long, text string")
+bench = spark.createDataFrame([(7, "one two"), (8, "three four")], "item_id long, text string")
+print(find_passages(docs, bench, length=2, block_bytes=1).first()["passages"]["items"])
+"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, cwd=Path(__file__).parents[2],
+                          env=os.environ | {"SPARK_CONF_DIR": str(tmp_path)})
+    assert done.stdout.strip() == "['7', '8']", done.stderr[-2000:]
+
+
 def test_words_of_earlier_windows_are_removed(spark):
     rows, docs = corpus(spark)
     got = {r["id"]: r["unrepeated"] for r in repeats.remove_repeats(docs, window=7).collect()}
