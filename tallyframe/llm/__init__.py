@@ -13,6 +13,9 @@ that applies it to the tables of one data set:
 * ``pii``            personal data by format and by learned context
 * ``exact_dedup``    equal texts by their lists of chunks
 * ``toxicity``       toxic documents by weak supervision
+* ``similar_sets``   documents whose sets of word shingles overlap almost wholly
+* ``periodic``       runs of words that repeat with a fixed period
+* ``manifest``       one digest for a data set, and proofs for its rows
 
 Nothing else in the library imports this package.
 """

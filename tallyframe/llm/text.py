@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,12 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return pc.fill_null(texts.cast(pa.binary()), b"").to_pylist()
 
 
+def long_lists(rows: list[np.ndarray]) -> pa.Array:
+    """One list of 64-bit integers for each array."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *rows])))
+
+
 def hex64(value: Column) -> Column:
     """A 64-bit integer as 16 lower-case hexadecimal digits."""
     return F.lpad(F.lower(F.hex(value)), 16, "0")
