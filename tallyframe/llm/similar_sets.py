@@ -10,9 +10,11 @@ are compared, shingle by shingle.
 ``d`` grows with the sets, so each band of sizes has sketches of its own, and a
 document whose partners may lie in the next band has sketches for both.
 
-Equal sets are reduced to one before all this.  In a block that very many
-documents share, each is compared with one of them; after that, only documents
-that aren't in the same group yet are.
+Equal sets are reduced to one before all this.  Of the documents that share a
+block, each is compared with one in their middle.  What sets it apart from that
+one is short, and two similar documents must have much of it in common; so the
+others meet only if they share one of its rarer shingles and no links join them
+yet.  Thousands of copies with small changes are never paired with each other.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.text import LOWER, long_lists, read_table, utf8
 from tallyframe.llm.workers import arrow_udf
-from tallyframe.session import shared_dir
+from tallyframe.session import fresh_subdir, shared_dir
 
 #: Bits in a block of a sketch.
 BITS = 64
@@ -111,65 +113,101 @@ def block_keys(hashes: np.ndarray, percent: int = 90) -> np.ndarray:
     return np.unique(np.concatenate(out))
 
 
+def _digest(hashes: np.ndarray) -> bytes | None:
+    return xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None
+
+
 def _marks(shingle: int, percent: int):
     @arrow_udf("struct<n:long,digest:binary,keys:array<long>>")
     def marks(texts: pa.Array) -> pa.Array:
         """Size and digest of each text's set, and its keys."""
         sets = [shingle_set(t, shingle) for t in utf8(texts)]
         return pa.StructArray.from_arrays([
-            pa.array(map(len, sets), pa.int64()),
-            pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+            pa.array(map(len, sets), pa.int64()), pa.array(map(_digest, sets), pa.binary()),
             long_lists([block_keys(s, percent).view(np.int64) for s in sets])], ["n", "digest", "keys"])
 
     return marks
 
 
-def _sets(shingle: int):
-    @arrow_udf("struct<digest:binary,hashes:array<long>>")
-    def sets(texts: pa.Array) -> pa.Array:
-        found = [shingle_set(t, shingle) for t in utf8(texts)]
-        return pa.StructArray.from_arrays([
-            pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
-            long_lists([s.view(np.int64) for s in found])], ["digest", "hashes"])
+def _set_digest(shingle: int):
+    @arrow_udf("binary")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([_digest(shingle_set(t, shingle)) for t in utf8(texts)], pa.binary())
 
-    return sets
+    return digest
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a``-``b`` whose sets are similar; ``a`` may be in very many pairs."""
-    of_b = pairs.distinct().join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("of_b")), "b")
-    both = of_b.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("of_a")), "a")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+def telling_difference(own: np.ndarray, middle: np.ndarray, percent: int) -> tuple[bool, int, np.ndarray]:
+    """Whether two sets are similar, in how many shingles they differ, and those that tell ``own`` from ``middle``.
 
+    Take two similar sets that aren't both similar to the middle.  What they
+    have in common of their differences from it can't be less than
+    ``len(difference) - len(telling) + 1``, so each has one of the other's
+    telling shingles.  Shingles that the middle lacks are rare and come first.
+    """
+    added, lacking = np.setdiff1d(own, middle, True), np.setdiff1d(middle, own, True)
+    size = len(added) + len(lacking)
+    similar = size * (100 + percent) <= (len(own) + len(middle)) * (100 - percent)
+    if similar:
+        common = -(-size * percent // (100 + percent))
+    else:
+        common = max(1, size - (len(own) + len(own) * 100 // percent) * (100 - percent) // (100 + percent))
+    return similar, size, np.concatenate((added, lacking))[:size - common + 1]
+
+
+def _comparison(shingle: int, percent: int):
+    @arrow_udf("struct<similar:boolean,n:long,size:long,telling:array<long>>")
+    def compare(own: pa.Array, middle: pa.Array) -> pa.Array:
+        out, last, center = [], None, None
+        for text, other in zip(utf8(own), utf8(middle)):
+            if other != last:  # rows with the same middle mostly follow each other
+                last, center = other, shingle_set(other, shingle)
+            hashes = shingle_set(text, shingle)
+            out.append((len(hashes), *telling_difference(hashes, center, percent)))
+        n, similar, size, telling = zip(*out) if out else ((), (), (), ())
+        return pa.StructArray.from_arrays([
+            pa.array(similar, pa.bool_()), pa.array(n, pa.int64()), pa.array(size, pa.int64()),
+            long_lists([t.view(np.int64) for t in telling])], ["similar", "n", "size", "telling"])
 
-def with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``key`` and ``node`` with the node's ``root``, for keys whose members aren't all in one group yet."""
-    roots = connected_components(links, "a", "b").withColumnRenamed("node", "linked")
-    known = members.select("key", "node").join(roots, F.col("node") == F.col("linked"), "left").select(
-        "key", "node", F.coalesce("root", "node").alias("root"))
-    open_keys = known.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return known.join(open_keys.select("key"), "key", "left_semi")
+    return compare
 
 
-def with_one_member(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of every member of a key with one of them.
+def compared(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs ``a``-``b`` with their comparison ``c``; ``a`` may be in very many pairs."""
+    of_b = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("of_b")), "b")
+    both = of_b.join(texts.select(F.col("node").alias("a"), F.col("text").alias("of_a")), "a")
+    return both.select("a", "b", _comparison(shingle, percent)(F.col("of_b"), F.col("of_a")).alias("c"))
+
+
+def around_middles(members: DataFrame) -> DataFrame:
+    """Every member ``b`` of a key with the member ``a`` that shares most keys with others."""
+    shared = members.groupBy("node").agg(F.sum("count").alias("shared"))
+    known = members.join(shared, "node")
+    middles = known.groupBy("key").agg(F.max(F.struct("shared", F.col("node").alias("a"))).alias("middle"))
+    return known.join(middles, "key").select("middle.a", F.col("node").alias("b")).where("a != b").distinct()
 
-    Keys with much the same members mostly choose the same one, so that a
-    document meets few others, however many keys it shares.
-    """
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "root")
-    chosen = members.groupBy("key").agg(F.min(order).alias("one"))
-    return members.join(chosen, "key").where("root != one.root").select(F.col("one.node").alias("a"), F.col("node").alias("b"))
 
+def meeting_pairs(around: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs around the same middle that may be similar, and that no links join yet."""
+    known = around.join(roots, F.col("b") == F.col("linked"), "left").select(
+        "a", F.col("b").alias("node"), F.coalesce("root", "b").alias("root"), "c.n", "c.size", F.posexplode("c.telling").alias("place", "hash"))
+    open_places = known.groupBy("a", "hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    known = known.join(open_places.select("a", "hash"), ["a", "hash"], "left_semi")
+    # The shingle must come early enough in both differences, given what these two need to have in common.
+    common = f"(x.size + y.size - (x.n + y.n) * {100 - percent} div {100 + percent} + 1) div 2"
+    return known.alias("x").join(known.alias("y"), ["a", "hash"]).where(
+        f"x.node < y.node AND x.root != y.root AND x.place <= x.size - {common} AND y.place <= y.size - {common}").select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
-def within_keys(members: DataFrame) -> DataFrame:
-    """All pairs of members of a key that are in different groups."""
-    return members.alias("x").join(members.alias("y"), "key").where("x.node < y.node and x.root != y.root").select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder; Spark knows its size from there on, and joins it accordingly."""
+    folder = fresh_subdir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
-def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90, crowded: int = 16, id_column: str = "doc_id",
+
+def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90, id_column: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Per row: its ``id``, ``n_shingles``, and ``component``, the smallest id that links reach.
 
@@ -180,32 +218,32 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90, crow
     """
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    marked = rows.select("id", _marks(shingle, percent)(F.col("text")).alias("m")).select(
-        "id", "m.*", F.monotonically_increasing_id().alias("node")).checkpoint()
+    marked = stored(rows.select("id", _marks(shingle, percent)(F.col("text")).alias("m")).select(
+        "id", "m.*", F.monotonically_increasing_id().alias("node")), "sets")
     least = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "node")).alias("least")
-    leaders = marked.where("digest is not null").groupBy("digest").agg(least).select(
-        "digest", F.col("least.id").alias("first_id"), F.col("least.node").alias("leader"))
+    leaders = stored(marked.where("digest is not null").groupBy("digest").agg(least).select(
+        "digest", F.col("least.id").alias("first_id"), F.col("least.node").alias("leader")), "leaders")
 
     keyed = marked.join(leaders.select("leader"), F.col("node") == F.col("leader"), "left_semi").select(
         "node", F.explode("keys").alias("key"))
-    sizes = keyed.groupBy("key").count().where("count > 1")
-    members = keyed.join(sizes, "key").select("key", "node", F.col("node").alias("root"), "count").checkpoint()
-    shared = members.select("node").distinct().join(leaders, F.col("node") == F.col("leader")).select("node", "first_id", "digest")
-    sets = rows.join(shared, F.col("id").eqNullSafe(F.col("first_id"))).select(
-        "node", F.col("digest").alias("wanted"), _sets(shingle)(F.col("text")).alias("s")).where(
-        "s.digest = wanted").select("node", "s.hashes").checkpoint()
-
-    many = members.where(F.col("count") > crowded)
-    links = similar_pairs(within_keys(members.where(F.col("count") <= crowded)).union(with_one_member(many, 0)), sets, percent).checkpoint()
-    links = links.union(similar_pairs(with_one_member(with_groups(many, links), 1), sets, percent)).checkpoint()
-    links = links.union(similar_pairs(within_keys(with_groups(many, links)), sets, percent))
-
+    sizes = stored(keyed.groupBy("key").count().where("count > 1"), "keys")
+    members = keyed.join(sizes, "key").select("key", "node", "count").checkpoint()
+    shared = stored(members.select("node").distinct().join(leaders, F.col("node") == F.col("leader")).select(
+        "node", "first_id", "digest"), "shared")
+    texts = stored(rows.join(shared, F.col("id").eqNullSafe(F.col("first_id"))).where(
+        _set_digest(shingle)(F.col("text")) == F.col("digest")).select("node", "text"), "texts")
+
+    around = compared(around_middles(members), texts, shingle, percent).checkpoint()
+    links = around.where("c.similar").select("a", "b")
     roots = connected_components(links, "a", "b").withColumnRenamed("node", "linked")
+    others = compared(meeting_pairs(around, roots, percent), texts, shingle, percent).where("c.similar").select("a", "b")
+    roots = connected_components(links.union(others), "a", "b").withColumnRenamed("node", "linked")
+
     grouped = leaders.join(roots, F.col("leader") == F.col("linked"), "left").select(
         F.col("digest").alias("same_set"), "first_id", F.coalesce("root", "leader").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component"))
     groups = grouped.join(smallest, "root").select("same_set", "component")
-    return marked.join(groups, F.col("digest") == F.col("same_set"), "left").select(
+    return marked.select("id", "n", "digest").join(groups, F.col("digest") == F.col("same_set"), "left").select(
         "id", F.col("n").alias("n_shingles"), F.when(F.col("same_set").isNull(), F.col("id")).otherwise(F.col("component")).alias("component"))
 
 
