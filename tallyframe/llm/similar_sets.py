@@ -36,6 +36,8 @@ from tallyframe.session import fresh_subdir, shared_dir
 BITS = 64
 #: Blocks with fewer bits set are found in unlike texts too, so the blocks behind them are looked at as well.
 TELLING_BITS = 3
+#: Blocks of the sketch that tells most unlike sets apart before their texts are compared.
+SHORT_SKETCH = 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -129,12 +131,17 @@ def _marks(shingle: int, percent: int):
     return marks
 
 
-def _set_digest(shingle: int):
-    @arrow_udf("binary")
-    def digest(texts: pa.Array) -> pa.Array:
-        return pa.array([_digest(shingle_set(t, shingle)) for t in utf8(texts)], pa.binary())
+def _prints(shingle: int):
+    @arrow_udf("struct<n:long,bits:array<long>>")
+    def prints(texts: pa.Array, digests: pa.Array) -> pa.Array:
+        """Size and a short sketch of each text's set; null if the set has another digest."""
+        sets = [shingle_set(t, shingle) for t in utf8(texts)]
+        right = [_digest(s) == d for s, d in zip(sets, digests.to_pylist())]
+        return pa.StructArray.from_arrays([
+            pa.array([len(s) if r else None for s, r in zip(sets, right)], pa.int64()),
+            long_lists([sketch(s, SHORT_SKETCH).view(np.int64) for s in sets])], ["n", "bits"])
 
-    return digest
+    return prints
 
 
 def telling_difference(own: np.ndarray, middle: np.ndarray, percent: int) -> tuple[bool, int, np.ndarray]:
@@ -187,6 +194,15 @@ def around_middles(members: DataFrame) -> DataFrame:
     return known.join(middles, "key").select("middle.a", F.col("node").alias("b")).where("a != b").distinct()
 
 
+def too_far(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` with ``far``: whether their sketches differ in more bits than similar sets in shingles."""
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    return pairs.withColumn("far", differing * (100 + percent) > (F.col("n_a") + F.col("n_b")) * (100 - percent)).drop(
+        "n_a", "n_b", "bits_a", "bits_b")
+
+
 def meeting_pairs(around: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs around the same middle that may be similar, and that no links join yet."""
     known = around.join(roots, F.col("b") == F.col("linked"), "left").select(
@@ -230,13 +246,18 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90, id_c
     members = keyed.join(sizes, "key").select("key", "node", "count").checkpoint()
     shared = stored(members.select("node").distinct().join(leaders, F.col("node") == F.col("leader")).select(
         "node", "first_id", "digest"), "shared")
-    texts = stored(rows.join(shared, F.col("id").eqNullSafe(F.col("first_id"))).where(
-        _set_digest(shingle)(F.col("text")) == F.col("digest")).select("node", "text"), "texts")
-
-    around = compared(around_middles(members), texts, shingle, percent).checkpoint()
+    texts = stored(rows.join(shared, F.col("id").eqNullSafe(F.col("first_id"))).select(
+        "node", "text", _prints(shingle)(F.col("text"), F.col("digest")).alias("p")).where(
+        "p.n IS NOT NULL").select("node", "text", "p.n", "p.bits"), "texts")  # rows may share an id, but not the text
+
+    # A document alone around its middle has no others to meet, so it matters only if it may be similar to the middle.
+    pairs = too_far(around_middles(members), texts, percent).checkpoint()
+    company = pairs.groupBy("a").count().withColumnRenamed("count", "company")
+    around = compared(pairs.join(company, "a").where("company > 1 OR NOT far").select("a", "b"), texts, shingle, percent).checkpoint()
     links = around.where("c.similar").select("a", "b")
     roots = connected_components(links, "a", "b").withColumnRenamed("node", "linked")
-    others = compared(meeting_pairs(around, roots, percent), texts, shingle, percent).where("c.similar").select("a", "b")
+    meeting = too_far(meeting_pairs(around, roots, percent), texts, percent).where("NOT far").select("a", "b")
+    others = compared(meeting, texts, shingle, percent).where("c.similar").select("a", "b")
     roots = connected_components(links.union(others), "a", "b").withColumnRenamed("node", "linked")
 
     grouped = leaders.join(roots, F.col("leader") == F.col("linked"), "left").select(
