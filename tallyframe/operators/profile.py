@@ -80,9 +80,9 @@ def _checked(cells: DataFrame, columns: Sequence[str], types: dict[str, str], re
                     f"ELSE raise_error(concat('cell of column ', {name}, ' does not fit ', {logical}, ': ', v)) END AS v")
 
 
-def cell_values(cells: DataFrame, columns: Sequence[str], types: dict[str, str]) -> DataFrame:
+def cell_values(cells: DataFrame, columns: Sequence[str], types: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Long-form text cells with each ``v`` in a spelling that is the same exactly if the typed values are."""
-    return _checked(cells, columns, types, comparable_cell_sql("v", "{logical}", "d"))
+    return _checked(cells, columns, types, comparable_cell_sql("v", "{logical}", "d"), keep)
 
 
 def cell_profile(raw: DataFrame, types: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
