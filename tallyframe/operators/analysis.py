@@ -155,3 +155,19 @@ def holdout_summary(weighted: DataFrame, cutoff: int, spec: WarehouseSpec = DEFA
                 (F.col("n_positive") / F.col("n_rows")).cast("double").alias("label_rate"),
                 "first_day", "last_day")
     )
+
+
+def level_report(rows: DataFrame, spec: WarehouseSpec = DEFAULT_SPEC) -> DataFrame:
+    """Volume, label rate and identity coverage per split, per day and per hour slot, from one pass over a stored warehouse.
+
+    ``level`` is ``split``, ``day`` or ``slot``; ``bucket`` is the day or slot.
+    """
+    counts = rows.groupBy(spec.split_col, "day_index", "hour_slot").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(spec.label).alias("n_labeled"), F.count_if(_positive(spec)).alias("n_positive"),
+        F.count_if(F.col(spec.flag_col)).alias("n_matched"))
+    levels = counts.select("*", F.expr("""
+        stack(3, 'split', CAST(NULL AS int), 'day', CAST(day_index AS int), 'slot', CAST(hour_slot AS int)) AS (level, bucket)"""))
+    return levels.groupBy("level", spec.split_col, "bucket").agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "n_labeled", "n_positive", "n_matched")]).select(
+        "level", spec.split_col, "bucket", "n_rows", "n_labeled", "n_positive",
+        F.try_divide("n_positive", "n_labeled").alias("label_rate"), "n_matched", (F.col("n_matched") / F.col("n_rows")).alias("coverage"))

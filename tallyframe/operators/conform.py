@@ -142,3 +142,20 @@ def drift_frame(spark: SparkSession, headers: dict[str, Sequence[str]], canonica
         for name, issue, raws in drift_report(names, canonical_layout, spec)
     ]
     return spark.createDataFrame(rows, DRIFT_SCHEMA)
+
+
+def bind_header(raw: DataFrame, header: Sequence[tuple[int, str]], layout: Sequence[str],
+                spec: WarehouseSpec = DEFAULT_SPEC) -> DataFrame:
+    """``raw`` with the repaired names of a header that was delivered apart from it, as ``(position, name)``.
+
+    Fails, before any row is read, unless the header names every column once and
+    holds exactly the columns of the layout.
+    """
+    by_position = sorted(header)
+    if [p for p, _ in by_position] != list(range(1, len(raw.columns) + 1)):
+        raise ValueError(f"the header must name positions 1 to {len(raw.columns)} once each, not {[p for p, _ in by_position]}")
+    names = canonical_names([name for _, name in by_position], spec)
+    if sorted(names) != sorted(layout):
+        raise ValueError(f"missing columns {sorted(set(layout) - set(names))}, unknown {sorted(set(names) - set(layout))}, "
+                         f"repeated {sorted({n for n in names if names.count(n) > 1})}")
+    return raw.toDF(*names)

@@ -71,13 +71,18 @@ def _read_marker(spark: SparkSession, version: str) -> dict:
     return json.loads("\n".join(text))
 
 
+def published_columns(spark: SparkSession, version: str) -> list[str]:
+    """The columns of a published version in their recorded order."""
+    return _read_marker(spark, version)["columns"]
+
+
 def read_published(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     """The newest published version, with its columns in the recorded order."""
     versions = published_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no published warehouse under {root}")
     version = versions[-1]
-    columns = _read_marker(spark, version)["columns"]
+    columns = published_columns(spark, version)
     df = spark.read.parquet(version)
     return df.select(*[F.col(f"`{c}`") for c in columns]), version
 

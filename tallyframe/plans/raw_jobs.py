@@ -261,6 +261,18 @@ def conformed_test_identity_scan(spark: SparkSession, root: str) -> DataFrame:
     return assemble.typed_side(open_extracts(spark, root), "test")
 
 
+def delivered_identity_load(spark: SparkSession, root: str, table: str = "test_identity_raw",
+                            headers: str = "delivered_headers") -> DataFrame:
+    """Identity rows without names of their own, typed after their delivered header was repaired and checked."""
+    extracts = open_extracts(spark, root)
+    source = extracts.spec.side_source
+    # One row per column of the file.
+    header = extracts.table(headers).where(F.col("table_name") == table).select("position", "raw_name").collect()
+    types = extracts.declared_types(source)
+    named = conform.bind_header(extracts.table(table), [tuple(r) for r in header], list(types), extracts.spec)
+    return _in_layout_order(extracts, assemble.typed_scan(named, types), source)
+
+
 def identity_union(spark: SparkSession, root: str) -> DataFrame:
     """Both typed identity extracts under canonical names, stacked by name."""
     extracts = open_extracts(spark, root)

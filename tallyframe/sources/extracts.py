@@ -42,6 +42,10 @@ class Extracts:
             self._cache[name] = spread(df) if name != self.spec.types_table else df
         return self._cache[name]
 
+    def replaced(self, tables: dict[str, DataFrame]) -> Extracts:
+        """The same data set with other rows in the named tables."""
+        return Extracts(self.spark, self.root, self.spec, self.fmt, self._cache | tables)
+
     def fact(self, split: str) -> DataFrame:
         return self.table(self.spec.fact_name(split))
 

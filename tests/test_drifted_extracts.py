@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallyframe.operators.conform import bind_header
 from tallyframe.plans import profile_jobs as P
 from tallyframe.plans import raw_jobs as R
 
@@ -84,3 +85,22 @@ def test_typed_scan_fails_on_a_bad_cell(spark, drifted):
     _, spoilt = drifted
     with pytest.raises(Exception, match="does not fit"):
         R.typed_train_scan(spark, spoilt).collect()
+
+
+def test_header_delivered_apart_from_its_rows(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        root = os.path.join(data_dir, folder)
+        loaded, named = R.delivered_identity_load(spark, root), R.conformed_test_identity_scan(spark, root)
+        assert loaded.schema == named.select(loaded.columns).schema
+        assert sorted(map(repr, loaded.collect())) == sorted(map(repr, named.select(loaded.columns).collect()))
+
+
+def test_moved_and_wrong_headers(spark):
+    raw = spark.createDataFrame([(1, "a", "b")], "field_01 long, field_02 string, field_03 string")
+    layout = ["TransactionID", "id_01", "DeviceType"]
+    header = [(1, "TransactionID"), (3, "id-01"), (2, "DeviceType")]
+    assert bind_header(raw, header, layout).first().asDict() == {"TransactionID": 1, "DeviceType": "a", "id_01": "b"}
+    for wrong in ([(1, "TransactionID"), (2, "id-01")], [(1, "TransactionID"), (2, "id-01"), (3, "id_01")],
+                  [(1, "TransactionID"), (2, "id-01"), (2, "DeviceType")], [(1, "transactionid"), (2, "id-01"), (3, "DeviceType")]):
+        with pytest.raises(ValueError):
+            bind_header(raw, wrong, layout)
