@@ -1,12 +1,13 @@
 """Personal data by its format, and by the words around it.
 
 E-mail addresses, IP addresses, card and phone numbers have formats that can be
-checked.  They are the seeds: words that stand before many different seeds of
-one kind, and before little else, become patterns.  Patterns and the
+checked.  They are the seeds, and so are long keys of mixed letters and digits:
+words that stand before many different seeds of one kind, and before little
+else, become patterns.  Patterns and the
 identifiers behind them form a graph in which both are scored in turns: a
 pattern is as good as its identifiers, an identifier as good as its patterns.
-Identifiers without a known format that only good patterns introduce are
-reported as well.
+Keys, and identifiers without a known format, are reported where good patterns
+introduce them; a key elsewhere may be harmless.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tallyframe.llm.workers import arrow_udf
 from tallyframe.session import shared_dir
 
 KINDS = ("email", "ip", "card", "phone")
+#: Keys, tokens and passwords; found by their context only.
+SECRET = "secret"
 # An address is found from its @, so that long runs of letters cost no more than others.
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 BEFORE_AT = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -30,12 +33,16 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Identifiers without a known format are one or more such groups, with four digits at least in all.
-GROUP = re.compile(r"[A-Za-z0-9_/#.:-]*[0-9][A-Za-z0-9_/#.:-]*")
+GROUP = re.compile(r"[A-Za-z0-9_/#.:-]+")
+DIGIT = re.compile(r"[0-9]")
+KEY = re.compile(r"(?=[0-9]*[A-Za-z])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{20,200}")
 #: What may stand between two groups; bank codes in account numbers have no digits.
 JOINT = re.compile(r" (?:[A-Z]{1,4} )?")
 #: Letters and digits of the longest account numbers; longer runs of groups are lists, whose groups stand alone.
 LONGEST_GROUPED = 34
-WORD_BEFORE = re.compile(r"(\w+)\W{0,3}(\w+)\W{0,4}\Z")
+#: What introduces an identifier: a label with its punctuation, such as ``token = "``, or else two words.
+LABEL = re.compile(r"(\w+)\s?([=:#][\s=:#\"']{0,3})\Z")
+WORDS_BEFORE = re.compile(r"(\w+)\W{0,3}(\w+)\W{0,4}\Z")
 
 MENTIONS = "array<struct<kind:string,start:int,stop:int,context:string,identifier:string>>"
 
@@ -76,6 +83,8 @@ def grouped(text: str, known: list[tuple[str, int, int]]) -> Iterator[list[tuple
     """Start and end of the groups outside ``known`` data, those that are joined in one list."""
     run, at = [], 0
     for m in GROUP.finditer(text):
+        if not DIGIT.search(m[0]):
+            continue
         while at < len(known) and known[at][2] <= m.start():
             at += 1
         if any(k[1] < m.end() for k in known[at:at + 1]):
@@ -100,13 +109,15 @@ def other_identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[
 
 
 def mentions_of(text: str) -> list[dict]:
-    """Formatted data, and other possible identifiers (of kind null), each with the two words before it."""
+    """Formatted data, keys, and other possible identifiers (of kind null), each with what introduces it."""
     known = sorted(formatted(text), key=lambda f: (f[1], KINDS.index(f[0])))
+    others = [(SECRET if KEY.fullmatch(text, *span) else None, *span) for span in other_identifiers(text, known)]
     out = []
-    for kind, start, stop in known + [(None, *span) for span in other_identifiers(text, known)]:
-        words = WORD_BEFORE.search(text[max(0, start - 60):start])
+    for kind, start, stop in known + others:
+        before = text[max(0, start - 60):start]
+        words = LABEL.search(before) or WORDS_BEFORE.search(before)
         out.append({"kind": kind, "start": start, "stop": stop, "identifier": text[start:stop],
-                    "context": " ".join(words.groups()).lower() if words else None})
+                    "context": " ".join("".join(part.split()) for part in words.groups()).lower() if words else None})
     return out
 
 
@@ -120,8 +131,13 @@ def find_mentions(text: Column) -> Column:
     return find(text)
 
 
+def unproven(kind: Column) -> Column:
+    """Whether only its context can tell that something is personal data."""
+    return kind.isNull() | (kind == SECRET)
+
+
 def trusted_identifiers(mentions: DataFrame, rounds: int = 3, least: int = 3, trust: float = 0.8) -> DataFrame:
-    """Identifiers without a known format, each with the ``kind`` whose patterns introduce it.
+    """Keys and identifiers without a known format, each with the ``kind`` whose patterns introduce it.
 
     ``mentions`` has ``kind`` (or null), ``context`` and ``identifier``.  A
     pattern needs ``least`` different trusted identifiers, and both patterns and
@@ -131,14 +147,14 @@ def trusted_identifiers(mentions: DataFrame, rounds: int = 3, least: int = 3, tr
     seeds = edges.where("kind is not null").select("identifier", "kind", F.lit(1.0).alias("score")).distinct()
     found = None
     for turn in range(rounds):
-        known = seeds if found is None else seeds.union(found)
+        known = seeds if found is None else seeds.union(found.join(seeds, "identifier", "left_anti"))
         # A pattern's score for a kind: what its identifiers are worth, over all identifiers that it introduces.
         sizes = edges.groupBy("context").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
         patterns = edges.drop("kind").join(known, "identifier").groupBy("context", "kind").agg(
             F.sum("score").alias("worth"), F.count(F.lit(1)).alias("support")).where(F.col("support") >= least)
         patterns = patterns.join(sizes, "context").select("context", "kind", (F.col("worth") / F.col("n")).alias("quality"))
         # An identifier's score: the mean over all patterns that introduce it; others count as zero.
-        candidates = edges.where("kind is null").select("identifier", "context")
+        candidates = edges.where(unproven(F.col("kind"))).select("identifier", "context")
         scored = candidates.join(patterns, "context", "left").groupBy("identifier").agg(
             F.max_by("kind", "quality").alias("kind"), F.avg(F.coalesce("quality", F.lit(0.0))).alias("score"))
         # Until the last turn, fair scores are enough to take part in the scoring of patterns.
@@ -149,7 +165,7 @@ def trusted_identifiers(mentions: DataFrame, rounds: int = 3, least: int = 3, tr
 def span_list(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined, by start and then by kind as listed."""
     order = F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("rank"), s["stop"].alias("stop"), s["kind"].alias("kind")))
+        s["start"].alias("start"), F.array_position(F.array(*map(F.lit, (*KINDS, SECRET))), s["kind"]).alias("rank"), s["stop"].alias("stop"), s["kind"].alias("kind")))
     return F.array_join(F.transform(F.array_sort(order), lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
@@ -157,16 +173,17 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text: str = "
     """Per row: its ``id``, ``formatted`` spans, and ``learned`` spans that only their context gives away.
 
     Spans count characters and end exclusively.  Null and empty texts have none.
-    Rows with a null id get no learned spans; rows that share an id share them.
+    Every row is searched on its own, whether its id is null or repeated.
     """
     shared_dir(docs.sparkSession)
-    found = docs.select(F.col(id_column).alias("id"), find_mentions(F.col(text)).alias("mentions")).checkpoint()
-    mentions = found.select("id", F.explode("mentions").alias("m")).select("id", "m.*")
-    learned = mentions.where("kind is null").drop("kind").join(trusted_identifiers(mentions), "identifier").groupBy("id").agg(
+    found = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"),
+                        find_mentions(F.col(text)).alias("mentions")).checkpoint()
+    mentions = found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
+    learned = mentions.where(unproven(F.col("kind"))).drop("kind").join(trusted_identifiers(mentions), "identifier").groupBy("row").agg(
         F.collect_set(F.struct("kind", "start", "stop")).alias("learned"))
-    spans = F.transform(F.filter("mentions", lambda m: m["kind"].isNotNull()), lambda m: F.struct(
+    spans = F.transform(F.filter("mentions", lambda m: ~unproven(m["kind"])), lambda m: F.struct(
         m["kind"].alias("kind"), m["start"].alias("start"), m["stop"].alias("stop")))
-    return found.select("id", spans.alias("formatted")).join(learned, "id", "left").select(
+    return found.select("id", "row", spans.alias("formatted")).join(learned, "row", "left").select(
         "id", "formatted", F.coalesce("learned", F.array().cast("array<struct<kind:string,start:int,stop:int>>")).alias("learned"))
 
 

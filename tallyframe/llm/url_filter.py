@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.text import read_table
+from tallyframe.session import shared_dir
 
 #: Verdict, host and path; a rule also holds for all subdomains and longer paths.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
@@ -45,25 +46,36 @@ def template(path: Column) -> Column:
         s.rlike("[0-9]") | (F.length(s) > 40), F.concat(F.lit("*"), ending(s))).otherwise(s))
 
 
-def general_name(least_urls: int) -> Column:
-    """A node, its last segment a wildcard if few pages lie under it."""
-    return F.when((F.size("node") > 0) & (F.col("n") < least_urls), F.concat(
-        F.expr("slice(node, 1, size(node) - 1)"), F.array(F.lit("*")))).otherwise(F.col("node"))
+def generalise(templates: DataFrame, least_urls: int, depth: int) -> DataFrame:
+    """``templates`` with their ``node`` in the tree of their host: words under which few pages lie become wildcards.
+
+    From the root down, so that what lies below such words comes together under
+    their wildcard, and is common or rare there.
+    """
+    rows = templates.withColumn("node", F.array().cast("array<string>"))
+    for level in range(depth):
+        rows = rows.withColumn("segment", F.get("template", F.lit(level)))
+        common = rows.where("segment IS NOT NULL").groupBy("host", "node", "segment").agg(F.sum("n").alias("under")).where(
+            F.col("under") >= least_urls)
+        step = F.when(F.col("under").isNull(), "*").otherwise(F.col("segment"))
+        rows = rows.join(common, ["host", "node", "segment"], "left").withColumn(
+            "node", F.when(F.col("segment").isNull(), F.col("node")).otherwise(F.concat("node", F.array(step)))).drop("segment", "under")
+    return rows
 
 
 def judge_templates(templates: DataFrame, least_urls: int = 5, prior: float = 0.2, strength: float = 5.0,
-                    reject: float = 0.7) -> DataFrame:
+                    reject: float = 0.7, depth: int = 6) -> DataFrame:
     """Rejected templates, from ``host``, ``template``, and counts ``n``, ``bad`` and ``good`` of their pages.
 
     ``prior`` is the share of bad pages assumed before any example is seen, and
-    ``strength`` the number of examples that it is worth.
+    ``strength`` the number of examples that it is worth.  Paths are told apart by
+    their first ``depth`` segments.
     """
-    # Every prefix of a template is a node of its host's tree; words under which few pages lie vary like numbers do.
-    nodes = templates.select("host", "template", "n", "bad", "good", F.explode(
-        F.sequence(F.lit(0), F.size("template"))).alias("depth")).withColumn("node", F.expr("slice(template, 1, depth)"))
-    counted = nodes.groupBy("host", "node").agg(*[F.sum(c).alias(c) for c in ("n", "bad", "good")])
-    general = counted.withColumn("node", general_name(least_urls))
-    branches = general.groupBy("host", "node").agg(*[F.sum(c).alias(c) for c in ("n", "bad", "good")])
+    placed = generalise(templates, least_urls, depth).checkpoint()
+    # Every beginning of a template is a node of its host's tree.
+    nodes = placed.select("host", "n", "bad", "good", F.explode(F.transform(
+        F.sequence(F.lit(0), F.size("node")), lambda k: F.slice("node", F.lit(1), k))).alias("node"))
+    branches = nodes.groupBy("host", "node").agg(*[F.sum(c).alias(c) for c in ("n", "bad", "good")])
     parents = branches.select("host", F.col("node").alias("above"), F.col("bad").alias("all_bad"), F.col("good").alias("all_good"))
     share = F.try_divide(F.col("bad"), F.col("bad") + F.col("good"))
     pooled = F.try_divide(F.col("all_bad"), F.col("all_bad") + F.col("all_good"))
@@ -73,10 +85,7 @@ def judge_templates(templates: DataFrame, least_urls: int = 5, prior: float = 0.
     judged = branches.withColumn("above", F.expr("slice(node, 1, greatest(size(node) - 1, 0))")).join(
         parents, ["host", "above"]).select("host", "node", F.when(
             alike, smooth(F.col("all_bad"), F.col("all_good"))).otherwise(smooth(F.col("bad"), F.col("good"))).alias("purity"))
-    rejected = judged.where(F.col("purity") >= reject).select("host", "node")
-    # A template follows its own node, or the wildcard that took the node's place.
-    own = counted.select("host", F.col("node").alias("template"), general_name(least_urls).alias("node"))
-    return own.join(rejected, ["host", "node"], "left_semi").select("host", "template")
+    return placed.join(judged.where(F.col("purity") >= reject), ["host", "node"], "left_semi").select("host", "template")
 
 
 def filter_urls(pages: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
@@ -85,6 +94,7 @@ def filter_urls(pages: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
     A null url, or one without ``://``, has an empty host and path, fits no rule
     and is allowed.  Repeated urls count as often as they occur.
     """
+    shared_dir(pages.sparkSession)
     parts = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("page"), host_of(pages[url]).alias("host"),
                          path_of(pages[url]).alias("path"))
     parts = parts.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("template", template(F.col("path")))

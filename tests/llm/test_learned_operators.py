@@ -55,6 +55,15 @@ def test_templates_with_mostly_blocked_examples_are_rejected(spark):
     assert [tuple(r) for r in url_filter.judge_templates(counts).where("size(template) = 2").collect()] == [("h", ["ads", "*"])]
 
 
+def test_rare_words_meet_under_a_wildcard(spark):
+    rows = [("h", ["ads", f"w{i}", "x"], 1, 1, 0) for i in range(200)] + [("h", ["wiki", f"w{i}", "x"], 1, 0, 1) for i in range(200)]
+    rows += [("h", ["ads", "new", "x"], 1, 0, 0), ("other", ["ads", "new", "x"], 1, 0, 0), ("h", [], 3, 0, 0)]
+    counts = spark.createDataFrame(rows, "host string, template array<string>, n long, bad long, good long")
+    rejected = {(r[0], *r[1]) for r in url_filter.judge_templates(counts).collect()}
+    assert rejected == {("h", "ads", f"w{i}", "x") for i in range(200)} | {("h", "ads", "new", "x")}
+    assert url_filter.filter_urls(spark.createDataFrame([], "url string, host string")).count() == 0
+
+
 def test_pairs_share_their_prompt(spark):
     # Made-up conversations: they part at the second answer, one is equal on both sides, one has no partner.
     schema = "conv_id long, turn long, role string, text string"
