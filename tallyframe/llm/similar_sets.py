@@ -217,7 +217,7 @@ def meeting_pairs(around: DataFrame, roots: DataFrame, percent: int) -> DataFram
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared folder; Spark knows its size from there on, and joins it accordingly."""
+    """``df`` written to the shared folder by column, for tables of which most readers need a small part."""
     folder = fresh_subdir(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
@@ -237,15 +237,14 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90, id_c
     marked = stored(rows.select("id", _marks(shingle, percent)(F.col("text")).alias("m")).select(
         "id", "m.*", F.monotonically_increasing_id().alias("node")), "sets")
     least = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "node")).alias("least")
-    leaders = stored(marked.where("digest is not null").groupBy("digest").agg(least).select(
-        "digest", F.col("least.id").alias("first_id"), F.col("least.node").alias("leader")), "leaders")
+    leaders = marked.where("digest is not null").groupBy("digest").agg(least).select(
+        "digest", F.col("least.id").alias("first_id"), F.col("least.node").alias("leader")).checkpoint()
 
     keyed = marked.join(leaders.select("leader"), F.col("node") == F.col("leader"), "left_semi").select(
         "node", F.explode("keys").alias("key"))
-    sizes = stored(keyed.groupBy("key").count().where("count > 1"), "keys")
+    sizes = keyed.groupBy("key").count().where("count > 1")
     members = keyed.join(sizes, "key").select("key", "node", "count").checkpoint()
-    shared = stored(members.select("node").distinct().join(leaders, F.col("node") == F.col("leader")).select(
-        "node", "first_id", "digest"), "shared")
+    shared = members.select("node").distinct().join(leaders, F.col("node") == F.col("leader")).select("node", "first_id", "digest")
     texts = stored(rows.join(shared, F.col("id").eqNullSafe(F.col("first_id"))).select(
         "node", "text", _prints(shingle)(F.col("text"), F.col("digest")).alias("p")).where(
         "p.n IS NOT NULL").select("node", "text", "p.n", "p.bits"), "texts")  # rows may share an id, but not the text
