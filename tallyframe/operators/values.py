@@ -18,6 +18,7 @@ from tallyframe.operators import profile
 from tallyframe.operators.assemble import stack
 from tallyframe.operators.columns import KEY, fact_cells, names_of, side_cells
 from tallyframe.operators.running import totals_before
+from tallyframe.session import shared_dir
 from tallyframe.sources.extracts import Extracts
 
 COUNTS = ("n", "n_labeled", "n_positive")
@@ -66,6 +67,7 @@ def value_counts(extracts: Extracts, columns: dict[str, str], by: Sequence[str]
     Cells are text in a spelling that is the same exactly if the typed values
     are.  One that doesn't fit its type fails the job.
     """
+    shared_dir(extracts.spark)  # counts are written before they are used more than once
     names = list(columns)
     of_sides = set(names_of(extracts)[1])
     cells = []
@@ -130,7 +132,7 @@ def ranking_quality(extracts: Extracts, columns: dict[str, str]) -> DataFrame:
     for either label.
     """
     layout = layout_frame(extracts, columns)
-    counts = value_counts(extracts, {c: t for c, t in columns.items()}).join(layout.where("NOT textual").select("i", "numeric"), "i").where("n_labeled > 0")
+    counts = value_counts(extracts, columns).join(layout.where("NOT textual").select("i", "numeric"), "i").where("n_labeled > 0")
     value = F.when(F.col("numeric"), F.col("v").try_cast("double")).otherwise((F.col("v") == "true").cast("double"))
     counts = counts.select("i", value.alias("x"), F.col("n_positive").alias("good"), (F.col("n_labeled") - F.col("n_positive")).alias("bad"))
     running = totals_before(counts, ["i"], ["x"], ["bad"])

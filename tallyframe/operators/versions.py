@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.cells import quoted
+from tallyframe.session import shared_dir
 
 
 def _bag(values: Sequence[Column]) -> list[Column]:
@@ -24,6 +25,7 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     of each key are compared at first; cells are compared for keys that differ.
     Key columns are never NULL.
     """
+    shared_dir(new.sparkSession)
     columns = new.columns
     if sorted(columns) != sorted(old.columns):
         raise ValueError(f"the versions have different columns: {sorted(set(columns) ^ set(old.columns))}")
