@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.profile import row_digest
+
 
 def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     """Rows of each named table, repeated rows each counted."""
@@ -36,16 +38,15 @@ def orphan_keys(side: DataFrame, fact: DataFrame, key: str) -> DataFrame:
 def duplicate_keys(raw: DataFrame, key: str) -> DataFrame:
     """Keys on two or more rows: their row count and number of distinct rows.
 
-    Rows compare on every column, NULLs equal.  Only rows of repeated keys
-    reach the full-width grouping.
+    Rows compare on every column, NULLs equal.  Each is reduced to its key and a
+    digest of 128 bits before anything is shuffled.
     """
-    repeated = raw.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(key)
-    rows = raw.join(repeated, key, "left_semi")
-    distinct_rows = rows.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("c"))
-    return distinct_rows.groupBy(key).agg(
+    first, second = row_digest(raw.columns)
+    rows = raw.select(key, first.alias("_first"), second.alias("_second")).groupBy(key, "_first", "_second").agg(F.count(F.lit(1)).alias("c"))
+    return rows.groupBy(key).agg(
         F.sum("c").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_distinct_rows"),
-    )
+    ).where("n_rows >= 2")
 
 
 def row_count_ratio(numerator: list[DataFrame], denominator: list[DataFrame],

@@ -118,6 +118,12 @@ def null_mask(columns: Sequence[str]) -> Column:
         " | ".join(f"IF({quoted(c)} IS NULL, {1 << bit}L, 0L)" for bit, c in enumerate(word)) for word in words) + ")")
 
 
+def row_digest(columns: Sequence[str]) -> tuple[Column, Column]:
+    """128 bits for a row's values in these columns.  Hashes skip NULLs, so the places of the NULLs are hashed as well."""
+    values = [null_mask(columns), *[F.col(quoted(c)) for c in columns]]
+    return F.xxhash64(F.lit(0), *values), F.xxhash64(F.lit(1), *values)
+
+
 def count_nulls(masks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """NULLs per column and the row count, from ``nulls`` (see ``null_mask``) and the rows' ``weight``.
 

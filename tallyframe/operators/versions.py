@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.cells import quoted
+from tallyframe.operators.profile import row_digest
 from tallyframe.session import shared_dir
 
 
-def _bag(values: Sequence[Column]) -> list[Column]:
-    """128 bits that two groups of rows share if they hold the same values equally often, in any order."""
-    return [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")).alias(f"bag_{seed}") for seed in (0, 1)]
+def _bag(columns: Sequence[str]) -> list[Column]:
+    """128 bits that two groups of rows share if they hold the same rows equally often, in any order."""
+    return [F.sum(half.cast("decimal(38,0)")) for half in row_digest(columns)]
 
 
 def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,8 +30,7 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     columns = new.columns
     if sorted(columns) != sorted(old.columns):
         raise ValueError(f"the versions have different columns: {sorted(set(columns) ^ set(old.columns))}")
-    count = lambda df, side: df.groupBy(*key).agg(F.count(F.lit(1)).alias(f"{side}_rows"), F.struct(*_bag(
-        [F.col(quoted(c)) for c in columns])).alias(f"{side}_bag"))
+    count = lambda df, side: df.groupBy(*key).agg(F.count(F.lit(1)).alias(f"{side}_rows"), F.array(*_bag(columns)).alias(f"{side}_bag"))
     keys = count(old, "old").join(count(new, "new"), list(key), "full").where("NOT old_bag <=> new_bag OR NOT old_rows <=> new_rows").select(
         *key, F.coalesce("old_rows", F.lit(0)).alias("old_rows"), F.coalesce("new_rows", F.lit(0)).alias("new_rows")).checkpoint()
     changed = keys.where("old_rows > 0 AND new_rows > 0").select(*key)
