@@ -11,7 +11,7 @@ match columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,39 +62,65 @@ def split_count_gate(stats: DataFrame, expected: DataFrame, spec: WarehouseSpec
     )
 
 
-def total_gates(stats: DataFrame, expected: DataFrame, spec: WarehouseSpec = DEFAULT_SPEC,
-                bounds: tuple[float, float] | None = None) -> DataFrame:
-    """The label-completeness rows and the coverage row, from one small aggregate."""
-    low, high = bounds or spec.coverage_bounds
-    joined = stats.join(expected, spec.split_col, "full")
+def _totals(spec: WarehouseSpec) -> list[tuple[str, Column]]:
+    """Sums over all splits, from one row per split."""
     labelled_split = F.col(spec.split_col).isin(*spec.labelled_splits)
-    totals = joined.agg(
-        F.sum("rows").alias("rows"),
-        F.sum("labelled").alias("labelled"),
-        F.sum("matched").alias("matched"),
-        F.sum(F.when(labelled_split, F.col("expected"))).alias("exp_labelled"),
-        F.sum(F.when(~labelled_split, F.col("expected"))).alias("exp_unlabelled"),
-        F.count_if(labelled_split & F.col("expected").isNull()).alias("labelled_unset"),
-        F.count_if(~labelled_split & F.col("expected").isNull()).alias("unlabelled_unset"),
-    )
-    rows = F.coalesce(F.col("rows"), F.lit(0))
-    labelled = F.coalesce(F.col("labelled"), F.lit(0))
-    exp_l = F.when(F.col("labelled_unset") == 0, F.col("exp_labelled"))
-    exp_u = F.when(F.col("unlabelled_unset") == 0, F.col("exp_unlabelled"))
-    coverage = F.when(rows > 0, F.col("matched") / rows)
-    gates = F.array(
+    unset = F.col("expected").isNull()
+    return [
+        ("rows", F.sum("rows")), ("labelled", F.sum("labelled")), ("matched", F.sum("matched")),
+        ("exp_labelled", F.sum(F.when(labelled_split, F.col("expected")))),
+        ("exp_unlabelled", F.sum(F.when(~labelled_split, F.col("expected")))),
+        ("labelled_unset", F.sum(F.when(labelled_split & unset, 1).otherwise(0))),
+        ("unlabelled_unset", F.sum(F.when(~labelled_split & unset, 1).otherwise(0))),
+    ]
+
+
+def _coverage_gate(rows: Column, matched: Column, bounds: tuple[float, float]) -> Column:
+    low, high = map(F.lit, bounds)
+    coverage = F.when(rows > 0, matched / rows)
+    return _gate("coverage", F.lit(None), low, high, coverage, (coverage > low) & (coverage < high))
+
+
+def _total_gates(totals: Column, bounds: tuple[float, float]) -> Column:
+    """The gates on label completeness and coverage, from a struct of ``_totals``."""
+    rows, labelled = (F.coalesce(totals[c], F.lit(0)) for c in ("rows", "labelled"))
+    exp_l = F.when(totals["labelled_unset"] == 0, totals["exp_labelled"])
+    exp_u = F.when(totals["unlabelled_unset"] == 0, totals["exp_unlabelled"])
+    return F.array(
         _gate("labelled", F.lit(None), exp_l, exp_l, labelled, labelled == exp_l),
         _gate("unlabelled", F.lit(None), exp_u, exp_u, rows - labelled, (rows - labelled) == exp_u),
-        _gate("coverage", F.lit(None), F.lit(low), F.lit(high), coverage,
-              (coverage > F.lit(low)) & (coverage < F.lit(high))),
+        _coverage_gate(rows, totals["matched"], bounds),
     )
-    return totals.select(F.inline(gates))
+
+
+def total_gates(stats: DataFrame, expected: DataFrame, spec: WarehouseSpec = DEFAULT_SPEC,
+                bounds: tuple[float, float] | None = None) -> DataFrame:
+    """The label-completeness rows and the coverage row, from one small aggregate."""
+    totals = stats.join(expected, spec.split_col, "full").agg(*[c.alias(n) for n, c in _totals(spec)])
+    return totals.select(F.struct("*").alias("totals")).select(F.inline(_total_gates(F.col("totals"), bounds or spec.coverage_bounds)))
+
+
+def coverage_gate(stats: DataFrame, spec: WarehouseSpec = DEFAULT_SPEC, bounds: tuple[float, float] | None = None) -> DataFrame:
+    """The coverage row alone; it needs no expected counts."""
+    totals = stats.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.sum("matched").alias("matched"))
+    return totals.select(F.inline(F.array(_coverage_gate(F.col("rows"), F.col("matched"), bounds or spec.coverage_bounds))))
 
 
 def gate_report(stats: DataFrame, expected: DataFrame, spec: WarehouseSpec = DEFAULT_SPEC,
                 bounds: tuple[float, float] | None = None) -> DataFrame:
-    """All gate rows; every row is reported even when an earlier one fails."""
-    return split_count_gate(stats, expected, spec).unionByName(total_gates(stats, expected, spec, bounds))
+    """All gate rows; every row is reported even when an earlier one fails.
+
+    ``expected`` names one split at least.  The warehouse is aggregated once; all
+    else happens on one row per split.
+    """
+    splits = Window.partitionBy(F.lit(0))
+    joined = stats.join(expected, spec.split_col, "full").select(
+        "*", F.struct(*[c.over(splits).alias(n) for n, c in _totals(spec)]).alias("totals"),
+        F.row_number().over(splits.orderBy(spec.split_col)).alias("place"))
+    actual, wanted = F.coalesce("rows", F.lit(0)), F.col("expected")
+    own = F.array(_gate("split_rows", F.col(spec.split_col), wanted, wanted, actual, actual == wanted))
+    whole = _total_gates(F.col("totals"), bounds or spec.coverage_bounds)
+    return joined.select(F.inline(F.when(F.col("place") == 1, F.concat(own, whole)).otherwise(own)))
 
 
 def enforce(report: DataFrame) -> list:

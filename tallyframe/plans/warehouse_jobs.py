@@ -365,8 +365,7 @@ def check_labels(spark: SparkSession, root: str, expected: dict[str, int] | None
 def check_coverage(spark: SparkSession, root: str, bounds: tuple[float, float] | None = None) -> DataFrame:
     extracts, w = _weighted(spark, root)
     stats = quality.split_stats(w, extracts.spec)
-    gates = quality.total_gates(stats, _expected(extracts, None), extracts.spec, bounds)
-    return gates.where(F.col("check") == "coverage")
+    return quality.coverage_gate(stats, extracts.spec, bounds)
 
 
 def build_warehouse(spark: SparkSession, root: str, out_root: str, expected: dict[str, int] | None = None,
