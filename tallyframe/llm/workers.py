@@ -1,11 +1,14 @@
-"""Python functions on the executors."""
+"""Python functions on the executors, and what they need there."""
 
 from __future__ import annotations
 
+import pickle
 import shutil
 import tempfile
+import uuid
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +31,20 @@ def arrow_udf(result: str):
     """``pyspark.sql.functions.arrow_udf`` for functions of this package."""
     send_package(SparkSession.active())
     return F.arrow_udf(result)
+
+
+def send_value(spark: SparkSession, value: object) -> str:
+    """Let Spark hand a value to every executor as a file, and name it; unlike a broadcast, workers can forget it again."""
+    send_package(spark)
+    name = f"value-{uuid.uuid4().hex}"
+    file = Path(_SENT[spark.sparkContext.applicationId].name, name)
+    with file.open("wb") as f:
+        pickle.dump(value, f, pickle.HIGHEST_PROTOCOL)
+    spark.sparkContext.addFile(str(file))
+    return name
+
+
+def received(name: str) -> object:
+    """A value that ``send_value`` sent, inside a task."""
+    with open(SparkFiles.get(name), "rb") as f:
+        return pickle.load(f)

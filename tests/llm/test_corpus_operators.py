@@ -75,6 +75,28 @@ print(find_passages(docs, bench, length=2, block_bytes=1).first()["passages"]["i
     assert done.stdout.strip() == "['7', '8']", done.stderr[-2000:]
 
 
+def test_passages_that_many_items_share_name_them_all():
+    items = [(str(i), b"one two three four five") for i in range(300)] + [(None, b"two three four"), ("x", b"three")]
+    search = decontaminate.WindowSearch(items, 4)
+    spans, names = search.find(b"zero one two three four none".split())
+    assert decontaminate.joined(spans) == [(1, 5)] and names == {str(i) for i in range(300)} | {"x"}
+    assert search.find([]) == ([], set())
+
+
+def test_texts_of_one_group_are_counted_over_all_parts(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "if(id % 3 = 0, 'same  text', concat('text ', id)) as text", "1 as part")
+    got = exact_dedup.mark_copies(docs).where("copy.group_size > 1")
+    assert got.selectExpr("count(*)", "min(copy.group_size)", "max(copy.keep_id)", "count_if(copy.kept)").first() == (1667, 1667, 0, 1)
+
+
+def test_chunks_resume_after_an_insertion_in_any_script(spark):
+    draw = random.Random(2)
+    text = "".join(chr(draw.randint(0x4E00, 0x4E80)) for _ in range(40_000))  # no sentence ends, no spaces
+    rows = spark.createDataFrame([(text,), ("新" + text,)], "text string").select(exact_dedup.chunks("text").alias("c")).collect()
+    first, second = (set(r["c"]) for r in rows)
+    assert "".join(rows[0]["c"]) == text and len(first & second) > len(first) / 2
+
+
 def test_words_of_earlier_windows_are_removed(spark):
     rows, docs = corpus(spark)
     got = {r["id"]: r["unrepeated"] for r in repeats.remove_repeats(docs, window=7).collect()}
