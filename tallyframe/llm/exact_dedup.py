@@ -1,7 +1,7 @@
 """Equal texts by their lists of content-defined chunks.
 
-A long document is cut where its own content says so: at the first sentence
-end after a least length.  Chunks get short identifiers, and these are
+A long document is cut where its own content says so: at the first doubled
+character after a least length, which every script has.  Chunks get short identifiers, and these are
 verified: every distinct chunk is moved once and compared, so that no
 identifier names two chunks.  Documents are then equal exactly if their ordered
 lists of identifiers are, and only these lists are grouped and joined; the
@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.text import free_name, read_table
 
-#: Least and greatest characters of a chunk; it ends at the first sentence end in between.
-CHUNK = r"(?s).{1000,8000}?[.!?]\x20|.{1,8000}"
+#: Least and greatest characters of a chunk; it ends at the first doubled character in between.
+CHUNK = r"(?s).{1000,8000}?(.)\1|.{1,8000}"
+
+#: Rows of one text meet their group in up to this many parts, so that no task reads all rows of a common text.
+PARTS = 1024
 
 
 def normalised(text: Column) -> Column:
@@ -54,14 +57,15 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     group without any other.  If there is a column ``copy`` already, the new one
     gets a number at the end.
     """
-    plain, recipe, out = (free_name(docs, stem) for stem in ("plain_text", "recipe", "copy"))
+    plain, recipe, part, out = (free_name(docs, stem) for stem in ("plain_text", "recipe", "part", "copy"))
     salt = verified_salt(docs.select(normalised(F.col(text)).alias(plain)), plain)
     listed = docs.withColumn(plain, normalised(F.col(text))).withColumn(
-        recipe, F.transform(chunks(F.col(plain)), lambda c: identifier(c, salt))).drop(plain)
+        recipe, F.transform(chunks(F.col(plain)), lambda c: identifier(c, salt))).withColumn(
+        part, F.pmod(F.xxhash64(id_column), F.lit(PARTS)).cast("int")).drop(plain)
     groups = listed.groupBy(F.col(recipe).alias("same_recipe")).agg(
-        F.min(id_column).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    groups = groups.select("same_recipe", F.struct("keep_id", "group_size").alias("copy_group"))
-    joined = listed.join(groups, listed[recipe] == groups["same_recipe"])
+        F.min(id_column).alias("keep_id"), F.count(F.lit(1)).alias("group_size"), F.collect_set(part).alias("parts"))
+    groups = groups.select("same_recipe", F.explode("parts").alias("same_part"), F.struct("keep_id", "group_size").alias("copy_group"))
+    joined = listed.join(groups, (listed[recipe] == groups["same_recipe"]) & (listed[part] == groups["same_part"]))
     group = groups["copy_group"]
     return joined.select(
         *[listed[c] for c in docs.columns],
