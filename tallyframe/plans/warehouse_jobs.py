@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import analysis, assemble, quality
 from tallyframe.operators.keys import row_counts
 from tallyframe.plans import publish
-from tallyframe.session import fresh_subdir
+from tallyframe.session import fresh_subdir, remove_folder
 from tallyframe.sources.extracts import Extracts, open_extracts
 from tallyframe.spec import DEFAULT_SPEC, WarehouseSpec
 
@@ -402,8 +402,7 @@ def warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
     build_warehouse(spark, root, folder, expected=expected)
     table, version = publish.read_published(spark, folder)
     row = (table.count(), len(table.columns), publish.stored_bytes(spark, version))
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)  # made above, under a name of its own
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    remove_folder(spark, folder)
     return spark.createDataFrame([row], "rows bigint, columns int, bytes bigint")
 
 

@@ -68,3 +68,9 @@ def fresh_subdir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``fresh_subdir`` named in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
