@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import analysis, assemble, quality
 from tallyframe.operators.keys import row_counts
 from tallyframe.plans import publish
-from tallyframe.session import fresh_subdir, remove_folder
+from tallyframe.session import fresh_subdir, remove_folder, shared_dir
 from tallyframe.sources.extracts import Extracts, open_extracts
 from tallyframe.spec import DEFAULT_SPEC, WarehouseSpec
 
@@ -416,7 +416,7 @@ def warehouse_layout(spark: SparkSession, root: str) -> DataFrame:
 def fraud_model_day_holdout(spark: SparkSession, root: str, cutoff: int) -> DataFrame:
     """Fit a fraud classifier on the fitting fold; score the validation fold and the unlabelled split.
 
-    Returns one row per scored transaction with its fold, label (NULL when
+    Returns one row per scored warehouse row with its fold, label (NULL when
     unknown) and fraud score; the validation AUC is logged.
     """
     import logging
@@ -424,7 +424,8 @@ def fraud_model_day_holdout(spark: SparkSession, root: str, cutoff: int) -> Data
     from tallyframe.operators import model
 
     extracts = open_extracts(spark, root)
-    w = assemble.weighted_facts(extracts, model.NUMERIC_FEATURES + [model.CATEGORY_FEATURE])
+    shared_dir(spark)
+    w = assemble.warehouse(extracts).checkpoint()  # typed once, though the fit reads it many times
     scores, auc = model.fit_and_score(model.feature_frame(w, cutoff, extracts.spec), extracts.spec)
     logging.getLogger(__name__).info("day-holdout validation AUC: %s", auc)
     return scores

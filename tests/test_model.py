@@ -23,3 +23,16 @@ def test_classifier_separates_a_learnable_signal(spark):
     assert auc is not None and auc > 0.95
     folds = {r[0]: r[1] for r in scores.groupBy("fold").count().collect()}
     assert set(folds) == {"validation", "unlabelled"} and sum(folds.values()) == rows.where("day_index > 150").count()
+
+
+def test_all_columns_are_inputs_except_those_that_tell_the_time(spark):
+    # Made-up rows with a NULL number and a NULL text.
+    rows = spark.createDataFrame(
+        [(1, 90, "train", 1, 2, 5.0, None, "x"), (2, 95, "test", None, 160, None, True, None)],
+        "TransactionID long, TransactionDT long, dataset_split string, isFraud smallint, day_index int, V1 double, "
+        "has_identity boolean, DeviceInfo string")
+    got = {r["TransactionID"]: r for r in model.feature_frame(rows, cutoff=150).collect()}
+    assert [got[1]["numbers"].toArray().tolist(), got[1]["missing"].toArray().tolist()] == [[5.0, 0.0], [0.0, 1.0]]
+    assert [got[2]["numbers"].toArray().tolist(), got[2]["missing"].toArray().tolist()] == [[0.0, 1.0], [1.0, 0.0]]
+    assert (got[1]["fold"], got[2]["fold"], got[1]["weight"]) == ("fit", "unlabelled", 1.0)
+    assert [v for k, v in got[1].asDict().items() if k.startswith("t_")] == ["x"]
