@@ -6,7 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators import assemble, history, values
+from tallyframe.functions.cells import NUMERIC_TYPES
+from tallyframe.operators import assemble, correlation, history, values
 from tallyframe.sources.extracts import open_extracts
 
 #: Whole numbers that name something rather than measure it.
@@ -58,6 +59,13 @@ def model_input_screening(spark: SparkSession, root: str) -> DataFrame:
         "column_name", "null_block", "auc")
 
 
+def column_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each pair of numeric model inputs moves together, to find columns that repeat others."""
+    extracts = open_extracts(spark, root)
+    numbers = [c for c, t in values.model_inputs(extracts).items() if t in NUMERIC_TYPES]
+    return correlation.pair_correlations(assemble.warehouse(extracts), numbers)
+
+
 def text_value_variants(spark: SparkSession, root: str) -> DataFrame:
     """Spellings that differ in case or white space only, each with the preferred one."""
     return values.spelling_variants(open_extracts(spark, root))

@@ -5,9 +5,10 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from tallyframe.operators import assemble, running
+from tallyframe.operators import assemble, correlation, running
 from tallyframe.plans import model_jobs as M
 from tallyframe.sources.extracts import open_extracts
 
@@ -83,6 +84,36 @@ def test_screening_matches_the_warehouse(spark, folder, warehouse):
         assert math.isclose(got[name][1], wins / good.total() / bad.total(), abs_tol=1e-9), name
 
 
+def test_correlations_match_the_warehouse(spark, folder, warehouse):
+    types, w = warehouse
+    names = [c for c in types if c not in SKIPPED and types[c] not in ("string", "boolean")]
+    got = {(r[0], r[1]): (r[2], r[3]) for r in M.column_correlations(spark, folder).collect()}
+    assert set(got) == {(a, b) for i, a in enumerate(names) for b in names[i + 1:]}
+    columns = {c: np.array([math.nan if v is None else v for v in cells(w[c])], float) for c in names}
+    for (a, b), (n_rows, r) in got.items():
+        both = ~np.isnan(columns[a]) & ~np.isnan(columns[b])
+        x, y = columns[a][both], columns[b][both]
+        assert n_rows == both.sum()
+        if len(set(x)) < 2 or len(set(y)) < 2:
+            assert r is None, (a, b)
+        else:
+            x, y = x - x.mean(), y - y.mean()
+            assert abs(r - (x @ y) / math.sqrt((x @ x) * (y @ y))) < 5.1e-5, (a, b)
+
+
+def test_correlation_ignores_offset_and_scale(spark):
+    rows = [(i, float(i * i % 17), None if i % 3 else 0.1, 1e9 + i * i % 17, -3.0 * (i * i % 17), None if i % 2 else float(i))
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "i int, x double, same double, moved double, turned double, `half.full` double").repartition(7)
+    names = ["x", "same", "moved", "turned", "half.full"]
+    got = {(r[0], r[1]): (r[2], r[3]) for r in correlation.pair_correlations(df, names).collect()}
+    assert got["x", "moved"] == (200, 1.0) and got["x", "turned"] == got["moved", "turned"] == (200, -1.0)
+    assert got["x", "same"] == (67, None) and got["same", "half.full"] == (34, None)
+    assert got["x", "half.full"][1] == got["moved", "half.full"][1] == -got["turned", "half.full"][1]
+    nothing = correlation.pair_correlations(df.where("i < 0"), names).collect()
+    assert len(nothing) == 10 and all(r.n_rows == 0 and r.correlation is None for r in nothing)
+
+
 def test_variants_match_the_warehouse(spark, folder, warehouse):
     types, w = warehouse
     expected = set()
