@@ -2,23 +2,26 @@
 
 A passage is removed if its window of words also starts earlier.  Sending every
 window through a shuffle would move several times the corpus, so windows grow
-level by level.  Each window holds one short sequence with the smallest hash,
-its anchor, and equal windows have equal anchors.  Anchors that occur once
-prove that their windows do; around the others, sequences are extended to twice
-the length until they are whole windows, and only these are compared.  No group
+level by level.  At each level a window is known by its anchor, the sequence of
+that level's length with the smallest hash in it; equal windows have equal
+anchors.  An anchor that one document alone has proves the same of its windows,
+and they are settled.  The anchors of all others are sought again at twice the
+length, until they are whole windows.  Those are compared by 128 bits.  No group
 of equal windows is ever gathered: an aggregation finds the document that comes
 first, and tells that document alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import free_name, read_table, utf8
+from tallyframe.llm.text import read_table, utf8
 from tallyframe.llm.workers import arrow_udf
 
 
@@ -40,18 +43,20 @@ def doubled(hashes: np.ndarray, length: int, longer: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def sequences(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of a text: the hash of its anchor and its own hash."""
-    digest, levels = xxhash.xxh64_intdigest, lengths(window)
-    level, length = np.fromiter(map(digest, words), np.uint64, len(words)), 1
-    anchors = None
-    for longer in ([2, 4] if levels[0] > 4 else [2] if levels[0] > 2 else []) + levels:
-        if longer > length:
-            level, length = doubled(level, length, longer), longer
-        if longer == levels[0]:
-            anchors = level
-    anchor = np.lib.stride_tricks.sliding_window_view(anchors, window - levels[0] + 1).min(axis=1)
-    return anchor.view(np.int64), level.view(np.int64)
+def anchors(words: list[bytes], window: int, levels: int, digest: Callable = xxhash.xxh64_intdigest) -> list[np.ndarray]:
+    """For each window of a text, its anchor at each of the first ``levels`` lengths; at the last length that is its own hash."""
+    hashes, length, found = np.fromiter(map(digest, words), np.uint64, len(words)), 1, []
+    wanted = lengths(window)[:levels]
+    for longer in [n for n in (2, 4) if n < wanted[0]] + wanted:
+        hashes, length = doubled(hashes, length, longer), longer
+        if longer in wanted:
+            found.append(np.lib.stride_tricks.sliding_window_view(hashes, window - longer + 1).min(axis=1).view(np.int64))
+    return found
+
+
+def unsettled(found: list[np.ndarray], alone: np.ndarray) -> np.ndarray:
+    """Which windows have no anchor that their document alone has."""
+    return ~np.logical_or.reduce([np.isin(anchor, alone) for anchor in found])
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -74,34 +79,48 @@ def sequence_digest(text: Column, window: int) -> Column:
     return digest(text)
 
 
-def _anchors(window: int):
-    @arrow_udf("array<long>")
-    def anchors(texts: pa.Array) -> pa.Array:
-        """The distinct anchors of each text."""
-        words = [t.split() for t in utf8(texts)]
-        return _lists([np.unique(sequences(w, window)[0]) if len(w) >= window else NONE for w in words])
-
-    return anchors
-
-
-def _candidates(window: int):
+def _anchors(window: int, level: int):
     @arrow_udf("array<long>")
-    def candidates(texts: pa.Array, alone: pa.Array) -> pa.Array:
-        """Distinct windows whose anchor occurs elsewhere too."""
+    def distinct_anchors(texts: pa.Array, alone: pa.Array) -> pa.Array:
+        """The distinct anchors at a level of each text's windows that aren't settled."""
         out = []
         for t, single in zip(utf8(texts), _numbers(alone)):
             words = t.split()
             if len(words) < window:
                 out.append(NONE)
                 continue
-            anchor, own = sequences(words, window)
-            out.append(np.unique(own[~np.isin(anchor, single)]))
+            found = anchors(words, window, level)
+            out.append(np.unique(found[-1][unsettled(found[:-1], single)] if level > 1 else found[-1]))
         return _lists(out)
 
-    return candidates
+    return distinct_anchors
+
+
+def _windows(window: int):
+    shorter = len(lengths(window)) - 1
+
+    @arrow_udf("array<struct<h:long,g:long>>")
+    def distinct_windows(texts: pa.Array, alone: pa.Array) -> pa.Array:
+        """Two hashes of each distinct window that isn't settled."""
+        both = []
+        for t, single in zip(utf8(texts), _numbers(alone)):
+            words = t.split()
+            own = at = NONE
+            if len(words) >= window:
+                *found, own = anchors(words, window, shorter + 1)
+                at = np.flatnonzero(unsettled(found, single)) if shorter else np.arange(len(own))
+                own, places = np.unique(own[at], return_index=True)
+                at = at[places]
+            both.append((own, anchors(words, window, shorter + 1, xxhash.xxh3_64_intdigest)[-1][at] if len(at) else NONE))
+        h, g = _lists([h for h, _ in both]), _lists([g for _, g in both])
+        return pa.ListArray.from_arrays(h.offsets, pa.StructArray.from_arrays([h.values, g.values], ["h", "g"]))
+
+    return distinct_windows
 
 
 def _remover(window: int):
+    shorter = len(lengths(window)) - 1
+
     @arrow_udf("struct<n_words:long,n_removed:long,text:string>")
     def remove(texts: pa.Array, copied: pa.Array, alone: pa.Array, first: pa.Array) -> pa.Array:
         n_words, n_removed, kept = [], [], []
@@ -111,8 +130,10 @@ def _remover(window: int):
             if copy and len(words) >= window:
                 words = []
             elif copy is not None and len(words) >= window:
-                anchor, own = sequences(words, window)
-                known = np.isin(anchor, single) | np.isin(own, leading)
+                *found, own = anchors(words, window, shorter + 1)
+                known = np.isin(own, leading)  # 64 bits tell the windows of one text apart
+                if shorter:
+                    known |= ~unsettled(found, single)
                 _, at = np.unique(own, return_index=True)
                 starts = np.zeros(len(own), bool)
                 starts[at] = True  # within a text, the first of equal windows stays
@@ -149,13 +170,17 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
         "id", "words", F.when(F.col("id").isNotNull(), F.col("leader").isNull()).alias("copied"))
     compared = F.when(~F.col("copied"), F.col("words"))
 
-    anchors = texts.select("id", F.explode(_anchors(window)(compared)).alias("h"))
-    alone = anchors.groupBy("h").agg(F.min("id").alias("alone_id"), F.count(F.lit(1)).alias("n")).where("n = 1").groupBy(
-        "alone_id").agg(F.collect_list("h").alias("alone"))  # no longer than its document
-    narrowed = texts.join(alone, F.col("id") == F.col("alone_id"), "left").drop("alone_id")
-
-    windows = narrowed.select("id", F.explode(_candidates(window)(compared, F.col("alone"))).alias("h"))
-    first = windows.groupBy("h").agg(F.min("id").alias("first_id")).groupBy("first_id").agg(F.collect_list("h").alias("first"))
+    none = F.array().cast("array<long>")
+    narrowed = texts.withColumn("alone", none)
+    for level in range(1, len(lengths(window))):
+        found = narrowed.select("id", F.explode(_anchors(window, level)(compared, F.col("alone"))).alias("h"))
+        alone = found.groupBy("h").agg(F.min("id").alias("alone_id"), F.count(F.lit(1)).alias("n")).where("n = 1").groupBy(
+            "alone_id").agg(F.collect_list("h").alias("more"))  # no longer than its document
+        narrowed = narrowed.join(alone, F.col("id") == F.col("alone_id"), "left").select(
+            "id", "words", "copied", F.concat("alone", F.coalesce("more", none)).alias("alone"))
+
+    windows = narrowed.select("id", F.inline(_windows(window)(compared, F.col("alone"))))
+    first = windows.groupBy("h", "g").agg(F.min("id").alias("first_id")).groupBy("first_id").agg(F.collect_list("h").alias("first"))
     settled = narrowed.join(first, F.col("id") == F.col("first_id"), "left")
     return settled.select("id", _remover(window)(
         F.col("words"), F.col("copied"), F.col("alone"), F.col("first")).alias("unrepeated"))

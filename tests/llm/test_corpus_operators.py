@@ -97,17 +97,18 @@ def test_chunks_resume_after_an_insertion_in_any_script(spark):
     assert "".join(rows[0]["c"]) == text and len(first & second) > len(first) / 2
 
 
-def test_words_of_earlier_windows_are_removed(spark):
+@pytest.mark.parametrize("window", [3, 7, 20])  # one, two and three levels
+def test_words_of_earlier_windows_are_removed(spark, window):
     rows, docs = corpus(spark)
-    got = {r["id"]: r["unrepeated"] for r in repeats.remove_repeats(docs, window=7).collect()}
+    got = {r["id"]: r["unrepeated"] for r in repeats.remove_repeats(docs, window=window).collect()}
     seen = set()
     for i, text, _ in sorted(rows):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         gone = set()
-        for k in range(len(words) - 6):
-            window = tuple(words[k:k + 7])
-            gone |= set(range(k, k + 7)) if window in seen else set()
-            seen.add(window)
+        for k in range(len(words) - window + 1):
+            passage = tuple(words[k:k + window])
+            gone |= set(range(k, k + window)) if passage in seen else set()
+            seen.add(passage)
         assert got[i]["text"] == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
