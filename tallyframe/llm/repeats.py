@@ -13,7 +13,7 @@ first, and tells that document alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -43,20 +43,60 @@ def doubled(hashes: np.ndarray, length: int, longer: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def anchors(words: list[bytes], window: int, levels: int, digest: Callable = xxhash.xxh64_intdigest) -> list[np.ndarray]:
-    """For each window of a text, its anchor at each of the first ``levels`` lengths; at the last length that is its own hash."""
-    hashes, length, found = np.fromiter(map(digest, words), np.uint64, len(words)), 1, []
-    wanted = lengths(window)[:levels]
+def grown(words: np.ndarray, wanted: list[int]) -> list[np.ndarray]:
+    """Hashes of all sequences of each wanted length, from the hashes of a text's words."""
+    hashes, length, found = words, 1, []
     for longer in [n for n in (2, 4) if n < wanted[0]] + wanted:
         hashes, length = doubled(hashes, length, longer), longer
         if longer in wanted:
-            found.append(np.lib.stride_tricks.sliding_window_view(hashes, window - longer + 1).min(axis=1).view(np.int64))
+            found.append(hashes)
     return found
 
 
-def unsettled(found: list[np.ndarray], alone: np.ndarray) -> np.ndarray:
-    """Which windows have no anchor that their document alone has."""
-    return ~np.logical_or.reduce([np.isin(anchor, alone) for anchor in found])
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of each ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def hashed(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def anchors(words: np.ndarray, window: int, levels: int) -> list[np.ndarray]:
+    """For each window of a text, its anchor at each of the first ``levels`` lengths; at the last length that is its own hash."""
+    wanted = lengths(window)[:levels]
+    return [smallest(h, window - n + 1).view(np.int64) for n, h in zip(wanted, grown(words, wanted))]
+
+
+def second_hashes(words: np.ndarray, window: int) -> np.ndarray:
+    """Another hash of each window, for which the words' own hashes are mixed first."""
+    mixed = (words ^ (words >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return grown(mixed ^ (mixed >> np.uint64(32)), lengths(window))[-1].view(np.int64)
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values occur in ``known``, whose values ascend."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.searchsorted(known, values).clip(max=len(known) - 1)] == values
+
+
+def settled(found: list[np.ndarray], alone: np.ndarray) -> np.ndarray:
+    """Which windows have an anchor that their document alone has."""
+    alone = np.sort(alone)
+    return np.logical_or.reduce([among(anchor, alone) for anchor in found])
+
+
+def first_places(values: np.ndarray) -> np.ndarray:
+    """Where each distinct value occurs first."""
+    ordered = np.sort(values)
+    if (ordered[1:] != ordered[:-1]).all():  # most texts don't repeat themselves
+        return np.arange(len(values))
+    return np.unique(values, return_index=True)[1]
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -89,8 +129,12 @@ def _anchors(window: int, level: int):
             if len(words) < window:
                 out.append(NONE)
                 continue
-            found = anchors(words, window, level)
-            out.append(np.unique(found[-1][unsettled(found[:-1], single)] if level > 1 else found[-1]))
+            *shorter, own = anchors(hashed(words), window, level)
+            if shorter:
+                own = own[~settled(shorter, single)]
+            changes = np.ones(len(own), bool)
+            changes[1:] = own[1:] != own[:-1]  # neighbours mostly share their anchor
+            out.append(np.unique(own[changes]))
         return _lists(out)
 
     return distinct_anchors
@@ -105,13 +149,14 @@ def _windows(window: int):
         both = []
         for t, single in zip(utf8(texts), _numbers(alone)):
             words = t.split()
-            own = at = NONE
-            if len(words) >= window:
-                *found, own = anchors(words, window, shorter + 1)
-                at = np.flatnonzero(unsettled(found, single)) if shorter else np.arange(len(own))
-                own, places = np.unique(own[at], return_index=True)
-                at = at[places]
-            both.append((own, anchors(words, window, shorter + 1, xxhash.xxh3_64_intdigest)[-1][at] if len(at) else NONE))
+            if len(words) < window:
+                both.append((NONE, NONE))
+                continue
+            hashes = hashed(words)
+            *found, own = anchors(hashes, window, shorter + 1)
+            at = np.flatnonzero(~settled(found, single)) if shorter else np.arange(len(own))
+            at = at[first_places(own[at])]
+            both.append((own[at], second_hashes(hashes, window)[at] if len(at) else NONE))
         h, g = _lists([h for h, _ in both]), _lists([g for _, g in both])
         return pa.ListArray.from_arrays(h.offsets, pa.StructArray.from_arrays([h.values, g.values], ["h", "g"]))
 
@@ -130,19 +175,18 @@ def _remover(window: int):
             if copy and len(words) >= window:
                 words = []
             elif copy is not None and len(words) >= window:
-                *found, own = anchors(words, window, shorter + 1)
-                known = np.isin(own, leading)  # 64 bits tell the windows of one text apart
+                *found, own = anchors(hashed(words), window, shorter + 1)
+                stays = among(own, np.sort(leading))  # 64 bits tell the windows of one text apart
                 if shorter:
-                    known |= ~unsettled(found, single)
-                _, at = np.unique(own, return_index=True)
+                    stays |= settled(found, single)
                 starts = np.zeros(len(own), bool)
-                starts[at] = True  # within a text, the first of equal windows stays
-                again = np.flatnonzero(~(known & starts))
-                change = np.zeros(len(words) + 1, np.int64)
-                np.add.at(change, again, 1)
-                np.add.at(change, again + window, -1)
-                keep = np.cumsum(change[:-1]) == 0
-                words = [w for w, k in zip(words, keep.tolist()) if k]
+                starts[first_places(own)] = True  # within a text, the first of equal windows stays
+                again = np.flatnonzero(~(stays & starts))
+                if len(again):
+                    change = np.zeros(len(words) + 1, np.int64)
+                    change[again] += 1
+                    change[again + window] -= 1
+                    words = list(compress(words, (np.cumsum(change[:-1]) == 0).tolist()))
             n_removed.append(n_words[-1] - len(words))
             kept.append(b" ".join(words))
         return pa.StructArray.from_arrays(
@@ -181,8 +225,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
 
     windows = narrowed.select("id", F.inline(_windows(window)(compared, F.col("alone"))))
     first = windows.groupBy("h", "g").agg(F.min("id").alias("first_id")).groupBy("first_id").agg(F.collect_list("h").alias("first"))
-    settled = narrowed.join(first, F.col("id") == F.col("first_id"), "left")
-    return settled.select("id", _remover(window)(
+    told = narrowed.join(first, F.col("id") == F.col("first_id"), "left")
+    return told.select("id", _remover(window)(
         F.col("words"), F.col("copied"), F.col("alone"), F.col("first")).alias("unrepeated"))
 
 
