@@ -98,6 +98,17 @@ def violation_reason_sql(c: str, logical: str, parsed: str | None = None) -> str
     return "CAST(NULL AS STRING)"
 
 
+def plainly_fits_sql(c: str, logical: str) -> str:
+    """SQL for a quick test that only text cells without a ``violation_reason_sql`` pass, and nearly all of those."""
+    if logical in INTEGER_RANGE:
+        lo, hi = INTEGER_RANGE[logical]
+        # One digit fewer than the largest value has.
+        return f"{c} RLIKE {sql_string(f'^{"-?" if lo < 0 else ""}[0-9]{{1,{len(str(hi)) - 1}}}(\\.0)?\\z')}"
+    if logical == "DOUBLE":
+        return f"{c} RLIKE {sql_string(NUMBER_TEXT)}"
+    return f"lower({c}) IN ({', '.join(map(sql_string, BOOLEAN_TRUE + BOOLEAN_FALSE))})" if logical == "BOOLEAN" else "true"
+
+
 def any_violation_sql(c: str, logical: str, parsed: str, types: set[str]) -> str:
     """``violation_reason_sql`` for cells of several columns: ``logical`` is SQL for the type of the cell's column."""
     branches = " ".join(f"WHEN {sql_string(t)} THEN {violation_reason_sql(c, t, parsed)}" for t in sorted(types))

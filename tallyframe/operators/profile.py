@@ -3,7 +3,7 @@
 A wide table's statistics could be one aggregate with three expressions per
 column, but a projection of a thousand aggregates gets no whole-stage code
 generation.  Here each row is turned into ``(column index, value)`` pairs
-with ``inline``, and one ``groupBy`` on the index computes every column's
+with ``posexplode``, and one ``groupBy`` on the index computes every column's
 statistics.  Partial aggregation runs before the shuffle, so only one small
 buffer per column and partition crosses the network however large the table.
 """
@@ -31,11 +31,14 @@ def long_form(df: DataFrame, columns: Sequence[str], value: str, keep: Sequence[
     """One row per (row, column) pair: ``i`` (column index, counted from ``first``) and ``v``.
 
     ``value`` is a SQL template with ``{c}`` for the quoted column, such as
-    ``"CAST({c} AS DOUBLE)"``.  Built as one SQL expression, so planning stays
-    fast for hundreds of columns.
+    ``"CAST({c} AS DOUBLE)"``, and has one type for all columns.  Built as one
+    SQL expression, so planning stays fast for hundreds of columns.
     """
-    pairs = ", ".join(f"named_struct('i', {i}, 'v', {value.format(c=quoted(c))})" for i, c in enumerate(columns, first))
-    return df.selectExpr(*[quoted(k) for k in keep], f"inline(array({pairs}))")
+    kept = [quoted(k) for k in keep]
+    # A projection of its own packs the row, so that what follows is narrow enough for whole-stage code generation.
+    packed = df.selectExpr(*kept, f"array({', '.join(value.format(c=quoted(c)) for c in columns)}) AS _cells")
+    cells = packed.selectExpr(*kept, "posexplode(_cells) AS (i, v)")
+    return cells.selectExpr(*kept, f"i + {first} AS i", "v") if first else cells
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

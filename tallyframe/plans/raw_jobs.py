@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.cells import any_violation_sql, quoted, spelling_class_sql, sql_string
+from tallyframe.functions.cells import any_violation_sql, plainly_fits_sql, quoted, spelling_class_sql, sql_string
 from tallyframe.operators import assemble, conform, keys
 from tallyframe.operators.profile import _name_of, long_form
 from tallyframe.sources.extracts import Extracts, open_extracts
@@ -284,16 +284,20 @@ VIOLATION_SCHEMA = "table_name string, TransactionID bigint, column_name string,
 
 def _violations(raw: DataFrame, table: str, types: dict[str, str], key: str) -> DataFrame:
     """Every cell of ``raw`` that does not fit its declared type, one row each."""
-    columns = [c for c in raw.columns if types.get(c, "VARCHAR") != "VARCHAR"]
+    columns = sorted((c for c in raw.columns if types.get(c, "VARCHAR") != "VARCHAR"), key=types.get)
     if not columns:
         return raw.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
-    # One check for all cells, which looks up the type of the cell's column.
+    # Columns are sorted by type, so the place of a cell tells its quick test.  The few cells that fail it get the full
+    # check, which looks up the type of the cell's column.
+    last = {types[c]: i for i, c in enumerate(columns)}
+    plain = " ".join(f"WHEN i <= {i} THEN {plainly_fits_sql('v', t)}" for t, i in last.items())
     name, logical = (f"element_at(array({', '.join(map(sql_string, texts))}), i + 1)" for texts in (columns, [types[c] for c in columns]))
     cells = long_form(raw.withColumn("_row_key", F.col(quoted(key)).cast("bigint")), columns, "CAST({c} AS STRING)", keep=["_row_key"])
-    reasons = cells.where("v IS NOT NULL").selectExpr("*", "try_cast(v AS DOUBLE) AS d").selectExpr(
-        "_row_key AS TransactionID", f"{name} AS column_name", "v AS cell",
-        f"{any_violation_sql('v', logical, 'd', {types[c] for c in columns})} AS reason")
-    return reasons.where("reason IS NOT NULL").select(F.lit(table).alias("table_name"), "TransactionID", "column_name", "cell", "reason")
+    reason = any_violation_sql("v", logical, "try_cast(v AS DOUBLE)", {types[c] for c in columns})
+    # Kept out of the quick test's filter: a filter with both is too long for the JVM to compile.
+    return cells.where(f"v IS NOT NULL AND NOT CASE {plain} END").selectExpr(
+        f"{sql_string(table)} AS table_name", "_row_key AS TransactionID", f"{name} AS column_name", "v AS cell",
+        f"explode(filter(array({reason}), r -> r IS NOT NULL)) AS reason")
 
 
 def typed_scan_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.functions.cells import spelling_class_sql, violation_reason_sql
+from tallyframe.functions.cells import plainly_fits_sql, spelling_class_sql, violation_reason_sql
 from tallyframe.operators.assemble import typed_scan
 from tallyframe.operators.profile import cell_profile
 
@@ -75,3 +75,14 @@ def test_spelling_classes(spark):
     got = [r[0] for r in _one_column(spark, cells).select(F.expr(spelling_class_sql("c"))).collect()]
     assert got == ["empty", "integer", "integer", "integer_dot_zero", "integer_dot_zero", "decimal",
                    "boolean_letter", "boolean_letter", "boolean_word", "boolean_word", "other"]
+
+
+@pytest.mark.parametrize("logical,plain", [
+    ("UTINYINT", ["0", "42", "99.0"]), ("SMALLINT", ["-94.0", "315"]), ("INTEGER", ["-2147.0", "214748364"]),
+    ("BIGINT", ["922337203685477580"]), ("DOUBLE", ["49.95", "-1e3"]), ("BOOLEAN", ["T", "false"])])
+def test_only_fitting_cells_pass_the_quick_test(spark, logical, plain):
+    others = ["256", "-1", "40000", "3000000000", "9223372036854775808", "1.5", "1e3", "x", "", "1\n", "1.0\n", "T\n", " 1"]
+    rows = _one_column(spark, plain + others).selectExpr(
+        "c", f"{plainly_fits_sql('c', logical)} AS plain", f"{violation_reason_sql('c', logical)} AS reason").collect()
+    assert all(r["reason"] is None for r in rows if r["plain"])
+    assert {r["c"] for r in rows if r["plain"]} >= set(plain)
