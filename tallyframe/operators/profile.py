@@ -41,6 +41,11 @@ def long_form(df: DataFrame, columns: Sequence[str], value: str, keep: Sequence[
     return cells.selectExpr(*kept, f"i + {first} AS i", "v") if first else cells
 
 
+def counted_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Long-form cells with each distinct one once and ``n``, how often it occurs, so that costly checks see few."""
+    return cells.groupBy(*by, "i", "v").agg(F.count(F.lit(1)).alias("n"))
+
+
 def numeric_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Min, max and wholeness of each numeric column, NULLs ignored, in one pass.
 

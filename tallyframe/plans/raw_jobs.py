@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.cells import any_violation_sql, plainly_fits_sql, quoted, spelling_class_sql, sql_string
 from tallyframe.operators import assemble, conform, keys
-from tallyframe.operators.profile import _name_of, long_form
+from tallyframe.operators.profile import _name_of, counted_cells, long_form
 from tallyframe.sources.extracts import Extracts, open_extracts
 
 RAW_ROW_COUNTS_SQL = """
@@ -327,9 +327,9 @@ def cell_spelling_profile(spark: SparkSession, root: str) -> DataFrame:
                 if isinstance(fields[raw_name], T.StringType) and types.get(canon) not in (None, "VARCHAR")]
         if not cols:
             continue
-        pairs = ", ".join(f"named_struct('i', {i}, 's', {spelling_class_sql(quoted(c))})" for i, c in enumerate(cols))
-        classes = raw.selectExpr(f"inline(array({pairs}))")
-        counts = classes.groupBy("i", "s").agg(F.count(F.lit(1)).cast("bigint").alias("cells"))
+        # Each distinct cell is classed once.
+        classes = counted_cells(long_form(raw, cols, "{c}")).selectExpr("i", f"{spelling_class_sql('v')} AS s", "n")
+        counts = classes.groupBy("i", "s").agg(F.sum("n").alias("cells"))
         frames.append(counts.select(F.lit(table).alias("table_name"), _name_of(F.col("i"), cols).alias("column_name"),
                                     F.col("s").alias("spelling"), "cells"))
     return assemble.stack(frames)

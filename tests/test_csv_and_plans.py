@@ -72,6 +72,11 @@ def test_profiles_use_no_python(spark, sf001):
     assert "EvalPython" not in _plan(raw_jobs.typed_scan_violations(spark, sf001))
 
 
+def test_spellings_are_classed_once_per_distinct_cell(spark, sf001):
+    listed = [line for line in _plan(raw_jobs.cell_spelling_profile(spark, sf001)).splitlines() if "Generate" in line]
+    assert listed and not any("RLIKE" in line for line in listed)
+
+
 def test_published_layout_has_438_columns_in_fixed_order(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     rows = warehouse_jobs.warehouse_layout(spark, root).orderBy("position").collect()
