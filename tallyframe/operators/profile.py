@@ -96,16 +96,16 @@ def cell_values(cells: DataFrame, columns: Sequence[str], types: dict[str, str],
 def cell_profile(raw: DataFrame, types: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
     """The profile of ``numeric_profile`` straight from an extract's cells.
 
-    Cells become ``(column index, text)`` pairs before they are checked.  A cell
+    Cells become ``(column index, text)`` pairs, and each distinct one is checked once.  A cell
     that doesn't fit its declared type fails the job, as in a typed scan.
     """
     columns = [c for c in raw.columns if types.get(c) in NUMERIC_TYPES]
     if not columns:
         return numeric_profile(raw, [], by)
     cells = long_form(raw, columns, "CAST({c} AS STRING)", keep=by).where(F.col("v").isNotNull())
-    return _checked(cells, columns, types, "d", by).groupBy(*by, "i").agg(
+    return _checked(counted_cells(cells, by), columns, types, "d", [*by, "n"]).groupBy(*by, "i").agg(
         F.min("v").alias("min_value"), F.max("v").alias("max_value"), F.bool_and(F.col("v") % 1 == 0).alias("all_whole"),
-        F.count("v").alias("n_values"),
+        F.sum("n").alias("n_values"),
     ).select(*by, _name_of(F.col("i"), columns).alias("column_name"), "min_value", "max_value", "all_whole", "n_values")
 
 
@@ -228,7 +228,7 @@ def text_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     columns = df.columns
     cells = long_form(df, columns, "CAST({c} AS STRING)", keep=by).where(F.col("v").isNotNull())
     number = F.when(F.col("v").rlike(NUMBER_TEXT), F.col("v").try_cast("double"))
-    return cells.groupBy(*by, "i").agg(
+    return counted_cells(cells, by).groupBy(*by, "i").agg(
         F.bool_and(F.lower("v").isin("t", "f", "true", "false")).alias("all_bool"),
         F.bool_and(F.col("v").rlike(r"^[+-]?[0-9]+\z")).alias("all_int"),
         F.bool_and(F.col("v").try_cast("bigint").isNotNull()).alias("all_64_bit"),
@@ -236,7 +236,7 @@ def text_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
         F.bool_and(number % 1 == 0).alias("all_whole"),
-        F.count(F.lit(1)).alias("n_cells"),
+        F.sum("n").alias("n_cells"),
     ).select(*by, _name_of(F.col("i"), columns).alias("column_name"),
              "all_bool", "all_int", "all_64_bit", "all_num", "min_value", "max_value", "all_whole", "n_cells")
 

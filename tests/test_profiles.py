@@ -1,6 +1,7 @@
 """Profiles and narrowing against brute-force Python on small made-up frames."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,14 @@ def test_narrow_table_casts_and_drops(spark):
     assert [(f.name, f.dataType.simpleString()) for f in out.schema.fields] == [("a", "smallint"), ("s", "string")]
 
 
+def test_profiles_check_each_distinct_cell_once(spark):
+    df = spark.createDataFrame([("1",), ("1",), ("2.0",), (None,)], "c string")
+    for prof, count in ((profile.text_profile(df), "n_cells"), (profile.cell_profile(df, {"c": "SMALLINT"}), "n_values")):
+        assert re.search(r"keys=\[i#\d+, v#\d+\]", prof._jdf.queryExecution().executedPlan().toString())
+        row = prof.first()
+        assert (row["min_value"], row["max_value"], row["all_whole"], row[count]) == (1.0, 2.0, True, 3)
+
+
 def test_text_profile_infers_types(spark):
     # made-up cells of five columns
     rows = [("T", "1", "1.5", "x", None), ("false", "-2", "2", "1", None), (None, "3", "1e3", "y", None)]
