@@ -15,7 +15,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tallyframe.functions.batches import batch_typer
 from tallyframe.functions.cells import STORED_TYPE, needs_parse, parse_sql, quoted, typed_cell_sql
 from tallyframe.functions.time import day_index, hour_slot
 from tallyframe.operators.conform import canonical_names, normalize_columns, require_contract
@@ -31,15 +33,16 @@ def typed_scan(raw: DataFrame, types: dict[str, str], columns: list[str] | None
     Every cell is checked as it is converted; a cell that does not fit its
     type fails the job.  Columns keep the file's order.  A column the layout
     does not declare is an error, since nothing could type it.  ``columns``
-    limits the scan to the columns a job reads, which keeps plans small;
-    the full-width scan is what the warehouse build writes.
+    limits the scan to the columns a job reads, as SQL expressions; the
+    full-width scan, which the warehouse build writes, is typed in batches.
     """
     unknown = [c for c in raw.columns if c not in types]
     if unknown:
         raise ValueError(f"columns without a declared type: {unknown}")
-    if columns is not None:
-        wanted = set(columns)
-        raw = raw.select(*[F.col(quoted(c)) for c in raw.columns if c in wanted])
+    if columns is None:
+        return _typed_in_batches(raw, types)
+    wanted = set(columns)
+    raw = raw.select(*[F.col(quoted(c)) for c in raw.columns if c in wanted])
     fields = {f.name: f.dataType for f in raw.schema.fields}
     parsed = {name: f"_parsed_{i}" for i, name in enumerate(raw.columns) if needs_parse(fields[name], types[name])}
     # Two projections: the first parses each numeric text cell once, the
@@ -52,6 +55,18 @@ def typed_scan(raw: DataFrame, types: dict[str, str], columns: list[str] | None
     ])
 
 
+def _typed_in_batches(raw: DataFrame, types: dict[str, str]) -> DataFrame:
+    texts = {f.name: types[f.name] for f in raw.schema if isinstance(f.dataType, T.StringType) and types[f.name] != "VARCHAR"}
+    # Columns that the source stores typed, and plain text, need no parse.
+    rows = raw.selectExpr(*[quoted(f.name) if f.name in texts else f"{typed_cell_sql(f.name, f.dataType, types[f.name])} AS {quoted(f.name)}"
+                            for f in raw.schema])
+    if not texts:
+        return rows
+    schema = T.StructType([T.StructField(f.name, T.DataType.fromDDL(STORED_TYPE[texts[f.name]]) if f.name in texts else f.dataType)
+                           for f in rows.schema])
+    return rows.mapInArrow(batch_typer(texts), schema)
+
+
 def typed_fact(extracts: Extracts, split: str, columns: list[str] | None = None) -> DataFrame:
     """A split's transactions with declared types bound by header name."""
     spec = extracts.spec

@@ -86,3 +86,15 @@ def test_only_fitting_cells_pass_the_quick_test(spark, logical, plain):
         "c", f"{plainly_fits_sql('c', logical)} AS plain", f"{violation_reason_sql('c', logical)} AS reason").collect()
     assert all(r["reason"] is None for r in rows if r["plain"])
     assert {r["c"] for r in rows if r["plain"]} >= set(plain)
+
+
+def test_wide_and_narrow_scans_type_alike(spark):
+    # Spellings made up for the test, one type a column.
+    types = {"a": "UTINYINT", "b": "BIGINT", "c": "DOUBLE", "d": "BOOLEAN", "e": "VARCHAR", "f": "INTEGER"}
+    rows = [("007", "-9223372036854775808", "1e400", "tRuE", "", 5), ("+9.0", "+1.0", "-0.0", "F", " x", None), (None,) * 6, ("007", "3", "5.", "f", "ü", 7)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f bigint")
+    wide, narrow = typed_scan(df, types), typed_scan(df, types, list(types))
+    assert wide.dtypes == narrow.dtypes
+    assert [repr(r) for r in wide.collect()] == [repr(r) for r in narrow.collect()]
+    # No expression for each cell, so the plan of a wide scan stays small.
+    assert "RLIKE" not in wide._jdf.queryExecution().toString().upper()
