@@ -21,6 +21,7 @@ from tallyframe.functions.batches import batch_typer
 from tallyframe.functions.cells import STORED_TYPE, needs_parse, parse_sql, quoted, typed_cell_sql
 from tallyframe.functions.time import day_index, hour_slot
 from tallyframe.operators.conform import canonical_names, normalize_columns, require_contract
+from tallyframe.operators.marks import key_marks, maybe_among, surely_not_among
 from tallyframe.sources.extracts import Extracts
 from tallyframe.spec import DEFAULT_SPEC, WarehouseSpec
 
@@ -125,26 +126,29 @@ def assemble_split(extracts: Extracts, split: str) -> DataFrame:
     then ``hour_slot`` and ``day_index``.
     """
     spec = extracts.spec
-    fact = typed_fact(extracts, split)
-    side = typed_side(extracts, split)
-    missing = [n for n, _ in fact_layout(extracts) if n not in fact.columns]
+    raw, types = extracts.fact(split), extracts.declared_types(spec.fact_source)
+    missing = [n for n, _ in fact_layout(extracts) if n not in raw.columns]
     if missing:
         raise ValueError(f"{spec.fact_name(split)} lacks declared columns {missing}")
-    joined = enrich(fact, side, spec.key, spec.flag_col)
-    present = spec.is_labelled(split) and spec.label in fact.columns
-    side_cols = [
-        (F.col(f"`{n}`") if n in side.columns else F.lit(None).cast(STORED_TYPE[t])).alias(n)
-        for n, t in side_layout(extracts)
-    ]
-    return joined.select(
-        *[F.col(f"`{n}`") for n, _ in fact_layout(extracts)],
-        align_label(joined, spec.label, spec.label_type, present),
-        tag_split(split, spec.split_col),
-        F.col(spec.flag_col),
-        *side_cols,
-        hour_slot(F.col(spec.time)),
-        day_index(F.col(spec.time)),
-    )
+    side = typed_side(extracts, split)
+    present = spec.is_labelled(split) and spec.label in raw.columns
+
+    def in_layout(rows: DataFrame, side_columns: list[str]) -> DataFrame:
+        return rows.select(
+            *[F.col(f"`{n}`") for n, _ in fact_layout(extracts)],
+            align_label(rows, spec.label, spec.label_type, present),
+            tag_split(split, spec.split_col),
+            F.col(spec.flag_col),
+            *[(F.col(f"`{n}`") if n in side_columns else F.lit(None).cast(STORED_TYPE[t])).alias(n) for n, t in side_layout(extracts)],
+            hour_slot(F.col(spec.time)),
+            day_index(F.col(spec.time)),
+        )
+
+    # Most transactions have no identity row, and those needn't be shuffled at full width.
+    marks = key_marks(typed_side(extracts, split, [spec.key]), [spec.key])
+    joined = enrich(typed_scan(maybe_among(raw, marks, [spec.key]), types), side, spec.key, spec.flag_col)
+    alone = typed_scan(surely_not_among(raw, marks, [spec.key]), types).withColumn(spec.flag_col, F.lit(False))
+    return in_layout(joined, side.columns).union(in_layout(alone, []))
 
 
 def stack(frames: list[DataFrame], allow_missing: bool = False) -> DataFrame:
