@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.cells import quoted
+from tallyframe.operators.marks import key_marks, maybe_among
 from tallyframe.operators.profile import row_digest
 from tallyframe.session import shared_dir
 
@@ -36,12 +36,13 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     changed = keys.where("old_rows > 0 AND new_rows > 0").select(*key)
     others = [c for c in columns if c not in key]
     cells = ", ".join(f"struct({i} AS i, xxhash64(0, {quoted(c)}) AS h, xxhash64(1, {quoted(c)}) AS g)" for i, c in enumerate(others))
-    sums = []
-    for df, sign in ((old, 1), (new, -1)):
-        own = df.join(changed, list(key), "left_semi").selectExpr(*map(quoted, key), f"inline(array({cells}))")
-        sums.append(own.select(*key, "i", F.lit(sign).alias("n"), *[(sign * F.col(c).cast("decimal(20,0)")).alias(c) for c in ("h", "g")]))
+    rows = old.select(*map(quoted, columns)).withColumn("_sign", F.lit(1)).union(new.withColumn("_sign", F.lit(-1)))
+    # Only rows of keys that differ are shuffled at full width.  Joined by key, their cells are summed where they are.
+    own = maybe_among(rows, key_marks(changed, key), key).join(changed, list(key), "left_semi").selectExpr(
+        *map(quoted, key), "_sign AS n", f"inline(array({cells}))")
+    sums = own.select(*key, "i", "n", *[(F.col("n") * F.col(c).cast("decimal(20,0)")).alias(c) for c in ("h", "g")])
     # Equal bags cancel out.
-    differing = reduce(DataFrame.union, sums).groupBy(*key, "i").agg(*[F.sum(c).alias(c) for c in ("n", "h", "g")]).where(
+    differing = sums.groupBy(*key, "i").agg(*[F.sum(c).alias(c) for c in ("n", "h", "g")]).where(
         "n != 0 OR h != 0 OR g != 0").groupBy(*key).agg(F.array_sort(F.collect_list("i")).alias("at"))  # one entry per column at most
     names = F.transform("at", lambda i: F.element_at(F.array(*map(F.lit, others)), i + 1))
     return keys.join(differing, list(key), "left").select(

@@ -13,3 +13,11 @@ def test_rows_compare_as_bags(spark):
     assert {r[0]: tuple(r)[1:] for r in compare_versions(a, b, ["k"]).collect()} == expected
     assert {r[0]: (r[2], r[1], r[3]) for r in compare_versions(b, a, ["k"]).collect()} == expected
     assert compare_versions(a, a, ["k"]).count() == 0
+
+
+def test_only_keys_that_differ_are_compared_by_cell(spark):
+    old = spark.range(1000).selectExpr("id AS k", "id AS a")
+    result = compare_versions(old, old.selectExpr("k", "IF(k = 7, 0, a) AS a"), ["k"])
+    assert [tuple(r) for r in result.collect()] == [(7, 1, 1, ["a"])]
+    # Rows of other keys are left out before the join that shuffles all columns.
+    assert "marks" in result._jdf.queryExecution().optimizedPlan().toString()
