@@ -11,6 +11,7 @@ buffer per column and partition crosses the network however large the table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 from tallyframe.functions.cells import (
     NUMBER_TEXT, NUMERIC_TYPES, any_violation_sql, comparable_cell_sql, quoted, sql_string)
 
+#: Columns that one scan of a wide table reads.  Spark generates code for whole stages of up to 100 columns.
+PIECE_COLUMNS = 90
 #: Spark sorts its input when sketches of more than 128 groups are built at once.
 SKETCH_GROUPS = 100
 
@@ -27,18 +30,32 @@ def _name_of(index: Column, names: Sequence[str]) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in names]), index + 1)
 
 
+def _pieces(df: DataFrame, columns: Sequence[str]) -> list[Sequence[str]]:
+    """The columns in parts that are cheaper to read one after the other than together."""
+    # Other files than Parquet would be parsed whole for every part.
+    if len(columns) <= PIECE_COLUMNS or not all(f.endswith(".parquet") for f in df.inputFiles()):
+        return [columns]
+    return [columns[k:k + PIECE_COLUMNS] for k in range(0, len(columns), PIECE_COLUMNS)]
+
+
 def long_form(df: DataFrame, columns: Sequence[str], value: str, keep: Sequence[str] = (), first: int = 0) -> DataFrame:
     """One row per (row, column) pair: ``i`` (column index, counted from ``first``) and ``v``.
 
     ``value`` is a SQL template with ``{c}`` for the quoted column, such as
     ``"CAST({c} AS DOUBLE)"``, and has one type for all columns.  Built as one
-    SQL expression, so planning stays fast for hundreds of columns.
+    SQL expression, so planning stays fast for hundreds of columns.  A wide
+    Parquet table is read in pieces of some columns each, so ``df`` should need
+    no costly step before.
     """
     kept = [quoted(k) for k in keep]
-    # A projection of its own packs the row, so that what follows is narrow enough for whole-stage code generation.
-    packed = df.selectExpr(*kept, f"array({', '.join(value.format(c=quoted(c)) for c in columns)}) AS _cells")
-    cells = packed.selectExpr(*kept, "posexplode(_cells) AS (i, v)")
-    return cells.selectExpr(*kept, f"i + {first} AS i", "v") if first else cells
+    frames = []
+    for piece in _pieces(df, columns):
+        # A projection of its own packs the row, so that what follows is narrow enough for whole-stage code generation.
+        packed = df.selectExpr(*kept, f"array({', '.join(value.format(c=quoted(c)) for c in piece)}) AS _cells")
+        cells = packed.selectExpr(*kept, "posexplode(_cells) AS (i, v)")
+        frames.append(cells.selectExpr(*kept, f"i + {first} AS i", "v") if first else cells)
+        first += len(piece)
+    return reduce(DataFrame.union, frames)
 
 
 def counted_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
