@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import ladder
 from tallyframe.functions.cells import NUMERIC_TYPES
 from tallyframe.functions.cells import quoted
-from tallyframe.operators.profile import inferred_kind
+from tallyframe.operators.profile import counted_cells, inferred_kind, long_form
 
 
 def layout_profile(profile: DataFrame, layout: DataFrame, source: str) -> DataFrame:
@@ -138,24 +138,26 @@ def changed_sql(v: str, recommended: str) -> str:
 
 
 def roundtrip_check(df: DataFrame, recommendations: DataFrame, source: str) -> DataFrame:
-    """Per profiled column, the values that storage in the recommended type would change.
-
-    One pass: each row emits the indexes of its changed cells only.
-    """
+    """Per profiled column, the values of a typed table that storage in the recommended type would change."""
     plan = _plan(recommendations, source)
     names = [n for n in df.columns if n in plan]
-    if names:
-        flags = ", ".join(
-            f"CASE WHEN {changed_sql(f'CAST({quoted(n)} AS DOUBLE)', plan[n])} THEN {i} END"
-            for i, n in enumerate(names))
-        changed = (df.selectExpr(f"explode(filter(array({flags}), x -> x IS NOT NULL)) AS i")
-                   .groupBy("i").agg(F.count(F.lit(1)).alias("n")))
-        index = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, column_name string")
-        counts = index.join(changed, "i", "left").select("column_name", "n")
-    else:
-        counts = df.sparkSession.createDataFrame([], "column_name string, n bigint")
+    if not names:
+        return roundtrip_of_counts(df.sparkSession.createDataFrame([], "column_name string, v double, n bigint"), recommendations, source)
+    cells = counted_cells(long_form(df, names, "CAST({c} AS DOUBLE)"))
+    return roundtrip_of_counts(cells.select(
+        F.element_at(F.array(*map(F.lit, names)), F.col("i") + 1).alias("column_name"), "v", "n"), recommendations, source)
+
+
+def roundtrip_of_counts(counts: DataFrame, recommendations: DataFrame, source: str) -> DataFrame:
+    """``roundtrip_check`` from a table's distinct numbers: ``column_name``, ``v`` and its number of cells ``n``.
+
+    Each distinct number is stored and read back once.
+    """
     rec = recommendations.where(F.col("source") == source)
-    return rec.join(counts, "column_name", "left").select(
+    branches = " ".join(f"WHEN '{t}' THEN {changed_sql('v', t)}" for t in [*ladder.RECOMMENDED_STORED, "ALL_NULL"])
+    changed = counts.join(F.broadcast(rec.select("column_name", "recommended_type")), "column_name").where(
+        f"CASE recommended_type {branches} END").groupBy("column_name").agg(F.sum("n").alias("n"))
+    return rec.join(changed, "column_name", "left").select(
         "source", "column_name", "recommended_type",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("changed_values"),
     ).withColumn("passed", F.col("changed_values") == 0)

@@ -110,20 +110,30 @@ def cell_values(cells: DataFrame, columns: Sequence[str], types: dict[str, str],
     return _checked(cells, columns, types, comparable_cell_sql("v", "{logical}", "d"), keep)
 
 
-def cell_profile(raw: DataFrame, types: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
-    """The profile of ``numeric_profile`` straight from an extract's cells.
+def number_counts(raw: DataFrame, types: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """The distinct numbers of an extract's numeric columns: ``column_name``, ``v`` and how many cells hold it, ``n``.
 
     Cells become ``(column index, text)`` pairs, and each distinct one is checked once.  A cell
     that doesn't fit its declared type fails the job, as in a typed scan.
     """
     columns = [c for c in raw.columns if types.get(c) in NUMERIC_TYPES]
     if not columns:
-        return numeric_profile(raw, [], by)
+        return raw.sparkSession.createDataFrame([], ", ".join([f"`{b}` string" for b in by] + ["column_name string", "v double", "n bigint"]))
     cells = long_form(raw, columns, "CAST({c} AS STRING)", keep=by).where(F.col("v").isNotNull())
-    return _checked(counted_cells(cells, by), columns, types, "d", [*by, "n"]).groupBy(*by, "i").agg(
+    return _checked(counted_cells(cells, by), columns, types, "d", [*by, "n"]).select(
+        *by, _name_of(F.col("i"), columns).alias("column_name"), "v", "n")
+
+
+def profile_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The profile of ``numeric_profile`` from ``number_counts``."""
+    return counts.groupBy(*by, "column_name").agg(
         F.min("v").alias("min_value"), F.max("v").alias("max_value"), F.bool_and(F.col("v") % 1 == 0).alias("all_whole"),
-        F.sum("n").alias("n_values"),
-    ).select(*by, _name_of(F.col("i"), columns).alias("column_name"), "min_value", "max_value", "all_whole", "n_values")
+        F.sum("n").alias("n_values"))
+
+
+def cell_profile(raw: DataFrame, types: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """The profile of ``numeric_profile`` straight from an extract's cells, see ``number_counts``."""
+    return profile_of_counts(number_counts(raw, types, by), by)
 
 
 def merged_profiles(profiles: list[DataFrame]) -> DataFrame:

@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators import profile
+from tallyframe.operators import narrowing, profile
+from tallyframe.sources.extracts import open_extracts
 
 
 def plan_of(df):
@@ -13,3 +15,11 @@ def test_wide_parquet_tables_are_read_in_pieces(spark, tmp_path):
     cells = profile.long_form(wide, wide.columns, "CAST({c} AS STRING)", first=5)
     assert plan_of(cells).count("Relation [") == 3
     assert sorted((r.i, int(r.v)) for r in cells.collect()) == sorted((k + 5, row * k) for k in range(200) for row in range(3))
+
+
+@pytest.mark.parametrize("recommended, changed", [("UTINYINT", 7), ("SMALLINT", 4), ("DOUBLE", 0), ("ALL_NULL", 9)])
+def test_roundtrip_weighs_distinct_numbers(spark, recommended, changed):
+    counts = spark.createDataFrame([("c", 1.0, 2), ("c", 0.5, 4), ("c", -1.0, 3)], "column_name string, v double, n bigint")
+    recs = spark.createDataFrame([("t", "c", recommended)], "source string, column_name string, recommended_type string")
+    row = narrowing.roundtrip_of_counts(counts, recs, "t").first()
+    assert (row.changed_values, row.passed) == (changed, changed == 0)
