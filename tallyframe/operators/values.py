@@ -17,6 +17,7 @@ from tallyframe.functions.cells import NUMERIC_TYPES
 from tallyframe.operators import profile
 from tallyframe.operators.assemble import stack
 from tallyframe.operators.columns import KEY, fact_cells, names_of, side_cells
+from tallyframe.operators.marks import key_marks, maybe_among
 from tallyframe.operators.running import totals_before
 from tallyframe.session import shared_dir
 from tallyframe.sources.extracts import Extracts
@@ -47,20 +48,36 @@ def _sums(weight: Column, label: Column) -> list[Column]:
             F.sum(F.when(label == 1, weight).otherwise(0)).alias("n_positive")]
 
 
+def _with_counts(rows: DataFrame, n: Column, label: Column) -> DataFrame:
+    """Rows with the ``COUNTS`` of ``n`` warehouse rows each."""
+    return rows.withColumns({"n": n, "n_labeled": F.when(label.isNotNull(), n).otherwise(0),
+                             "n_positive": F.when(label == 1, n).otherwise(0)})
+
+
 def weighted_rows(extracts: Extracts, split: str) -> tuple[DataFrame, DataFrame]:
     """A split's transactions, and its identity rows, with the ``COUNTS`` of warehouse rows that each one is part of."""
     spec = extracts.spec
     label = F.col(spec.label).cast("double")
     fact, side = fact_cells(extracts, split), side_cells(extracts, split)
     matches = side.groupBy(KEY).agg(F.count(F.lit(1)).alias("matches"))
-    facts = fact.join(matches, KEY, "left").withColumn(spec.flag_col, F.col("matches").isNotNull().cast("string")).withColumn(
-        "n", F.coalesce("matches", F.lit(1)))
-    facts = facts.withColumn("n_labeled", F.when(label.isNotNull(), F.col("n")).otherwise(0)).withColumn(
-        "n_positive", F.when(label == 1, F.col("n")).otherwise(0)).drop("matches")
+    facts = fact.join(matches, KEY, "left").withColumn(spec.flag_col, F.col("matches").isNotNull().cast("string"))
+    facts = _with_counts(facts, F.coalesce("matches", F.lit(1)), label).drop("matches")
     rows = fact.groupBy(KEY, "day_index").agg(*_sums(F.lit(1), label))
     return facts, side.join(rows, KEY).withColumn(spec.split_col, F.lit(split))
 
 
+def counted_facts(extracts: Extracts, split: str) -> list[DataFrame]:
+    """A split's transactions with ``COUNTS`` that add up to those of ``weighted_rows``, without the match flag.
+
+    Each transaction counts once as it is read.  Only those with several identity
+    rows are joined, for the warehouse rows beyond the first.
+    """
+    fact, label = fact_cells(extracts, split), F.col(extracts.spec.label).cast("double")
+    repeated = side_cells(extracts, split).groupBy(KEY).agg((F.count(F.lit(1)) - 1).alias("more")).where("more > 0")
+    again = maybe_among(fact, key_marks(repeated, [KEY]), [KEY]).join(repeated, KEY)
+    return [_with_counts(fact, F.lit(1).cast("bigint"), label), _with_counts(again, F.col("more"), label).drop("more")]
+
+
 def value_counts(extracts: Extracts, columns: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
     """``COUNTS`` per column index ``i``, non-NULL cell ``v`` and ``by`` (split or day).
 
@@ -69,17 +86,18 @@ def value_counts(extracts: Extracts, columns: dict[str, str], by: Sequence[str]
     """
     shared_dir(extracts.spark)  # counts are written before they are used more than once
     names = list(columns)
-    of_sides = set(names_of(extracts)[1])
+    of_sides, flag = set(names_of(extracts)[1]), {extracts.spec.flag_col}
+    of_facts = set(names) - of_sides - flag
     cells = []
     for split in extracts.spec.splits:
         facts, sides = weighted_rows(extracts, split)
-        for frame, of_side in ((facts, False), (sides, True)):
-            at = [i for i, c in enumerate(names) if (c in of_sides) == of_side]
+        for frame, given in (*[(f, of_facts) for f in counted_facts(extracts, split)], (facts, flag), (sides, of_sides)):
+            at = [i for i, c in enumerate(names) if c in given]
             if at:
                 own = profile.long_form(frame, [names[i] for i in at], "CAST({c} AS STRING)", keep=[*by, *COUNTS])
                 place = F.element_at(F.array(*map(F.lit, at)), F.col("i") + 1)
-                cells.append(own.where("v IS NOT NULL").withColumn("i", place).groupBy("i", "v", *by).agg(
-                    *[F.sum(c).alias(c) for c in COUNTS]))
+                cells.append(own.where("v IS NOT NULL").groupBy("i", "v", *by).agg(
+                    *[F.sum(c).alias(c) for c in COUNTS]).withColumn("i", place))
     # Every distinct cell is parsed once; spellings such as 315 and 315.0 then count together.
     typed = profile.cell_values(stack(cells), names, columns, keep=[*by, *COUNTS])
     return typed.groupBy("i", "v", *by).agg(*[F.sum(c).alias(c) for c in COUNTS])
