@@ -106,6 +106,6 @@ def distinct_counts(extracts: Extracts) -> DataFrame:
 
 
 def approx_distinct_counts(extracts: Extracts) -> DataFrame:
-    """Estimated number of distinct values of every warehouse column; no value is shuffled."""
+    """Estimated number of distinct values of every warehouse column; each distinct cell is checked and parsed once."""
     cells, names, types = warehouse_cells(extracts)
-    return profile.estimate_distinct(profile.cell_values(cells, names, types), names)
+    return profile.estimate_distinct(profile.cell_values(cells.distinct(), names, types), names)

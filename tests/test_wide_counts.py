@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators import narrowing, profile, values
+from tallyframe.operators import columns, narrowing, profile, values
 from tallyframe.sources.extracts import open_extracts
 
 
@@ -17,6 +17,11 @@ def test_wide_parquet_tables_are_read_in_pieces(spark, tmp_path):
     assert sorted((r.i, int(r.v)) for r in cells.collect()) == sorted((k + 5, row * k) for k in range(200) for row in range(3))
 
 
+def test_estimates_check_each_distinct_cell_once(spark, sf001):
+    plan = plan_of(columns.approx_distinct_counts(open_extracts(spark, sf001)))
+    assert "Aggregate [i#" in plan[plan.index("raise_error"):]
+
+
 def test_transactions_are_counted_without_a_join(spark, sf001):
     extracts = open_extracts(spark, sf001)
     side = extracts.side("train")
