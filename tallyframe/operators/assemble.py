@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.batches import batch_typer
+from tallyframe.functions.batches import PACKED_TYPES, batch_typer, packed_sql
 from tallyframe.functions.cells import STORED_TYPE, needs_parse, parse_sql, quoted, typed_cell_sql
 from tallyframe.functions.time import day_index, hour_slot
 from tallyframe.operators.conform import canonical_names, normalize_columns, require_contract
@@ -58,14 +58,16 @@ def typed_scan(raw: DataFrame, types: dict[str, str], columns: list[str] | None
 
 def _typed_in_batches(raw: DataFrame, types: dict[str, str]) -> DataFrame:
     texts = {f.name: types[f.name] for f in raw.schema if isinstance(f.dataType, T.StringType) and types[f.name] != "VARCHAR"}
+    packs = [names for group in PACKED_TYPES if (names := [n for n, t in texts.items() if t in group])]
+    packed = {n for names in packs for n in names}
     # Columns that the source stores typed, and plain text, need no parse.
-    rows = raw.selectExpr(*[quoted(f.name) if f.name in texts else f"{typed_cell_sql(f.name, f.dataType, types[f.name])} AS {quoted(f.name)}"
-                            for f in raw.schema])
+    given = {f.name: quoted(f.name) if f.name in texts else typed_cell_sql(f.name, f.dataType, types[f.name]) for f in raw.schema}
+    singles = [f"{sql} AS {quoted(name)}" for name, sql in given.items() if name not in packed]
     if not texts:
-        return rows
-    schema = T.StructType([T.StructField(f.name, T.DataType.fromDDL(STORED_TYPE[texts[f.name]]) if f.name in texts else f.dataType)
-                           for f in rows.schema])
-    return rows.mapInArrow(batch_typer(texts), schema)
+        return raw.selectExpr(*singles)
+    schema = T.StructType([T.StructField(n, T.DataType.fromDDL(STORED_TYPE[types[n]])) for n in raw.columns])
+    rows = raw.selectExpr(*singles, *[f"{packed_sql(names)} AS _packed_{i}" for i, names in enumerate(packs)])
+    return rows.mapInArrow(batch_typer(raw.columns, texts, packs), schema)
 
 
 def typed_fact(extracts: Extracts, split: str, columns: list[str] | None = None) -> DataFrame:

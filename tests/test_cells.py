@@ -98,3 +98,22 @@ def test_wide_and_narrow_scans_type_alike(spark):
     assert [repr(r) for r in wide.collect()] == [repr(r) for r in narrow.collect()]
     # No expression for each cell, so the plan of a wide scan stays small.
     assert "RLIKE" not in wide._jdf.queryExecution().toString().upper()
+
+
+def test_wide_scans_hand_number_cells_over_as_one_text(spark):
+    # Spellings made up for the test; the second row needs the check cell by cell.
+    types = {"a": "UTINYINT", "b": "SMALLINT", "c": "INTEGER", "d": "DOUBLE", "e": "DOUBLE", "f": "VARCHAR"}
+    ddl = ", ".join(f"{c} string" for c in types)
+    rows = [("255.0", "-94", None, "1.5", "117.0", "x"), ("+7", "0.0", "12", None, ".5", None)]
+    for some in ([rows[0]], rows):
+        wide = typed_scan(spark.createDataFrame(some, ddl), types)
+        assert [tuple(r) for r in wide.collect()] == [(255, -94, None, 1.5, 117.0, "x"), (7, 0, 12, None, 0.5, None)][:len(some)]
+    assert "_packed_1" in wide._jdf.queryExecution().toString() and "_packed_2" not in wide._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("cell", ["", ".0", "-", "-.0", "5.0.0", "5.", "5.00", "5\n", "5 ", "0x5", "5\x1f", "\x1f5", "5\x1f6", "\x1f\n\x1f5\x1f6", "\x1f5\x1f\n\x1f6"])
+def test_packed_cells_stay_strict(spark, cell):
+    # Corrupt cells made up for the test, some with the characters that part packed cells.
+    for row in ((cell, "1"), ("1", cell)):
+        with pytest.raises(Exception, match="does not fit"):
+            typed_scan(spark.createDataFrame([row], "a string, b string"), {"a": "SMALLINT", "b": "INTEGER"}).collect()
